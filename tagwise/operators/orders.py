@@ -53,7 +53,7 @@ def _first_or(value, values, default):
     return F.coalesce(value, first, F.lit(default))
 
 
-def order_detail_enrich(lines: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+def order_detail_enrich(lines: DataFrame, users: DataFrame, products: DataFrame, dedupe: bool = True) -> DataFrame:
     """One detail row per distinct order line whose product exists.
 
     ``users`` is the raw dump (its latest row per user is taken) and
@@ -62,7 +62,7 @@ def order_detail_enrich(lines: DataFrame, users: DataFrame, products: DataFrame)
     size fall back to the first listed value, then to fixed defaults.
     """
     d = rules.DEFAULT_BUYER
-    l = lines.dropDuplicates(["order_id", "line_no"])
+    l = lines.dropDuplicates(["order_id", "line_no"]) if dedupe else lines
     prod = latest_product(products).select(
         "product_id", "product_link", "item_id", "material", "sale_amount", "product_desc",
         "is_online_sales", "color_list", "size_list", "recommendations_product_id",

@@ -45,3 +45,33 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique sub-folder path under the shared folder (not created)."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> str | None:
+    """Make ``tagwise`` importable by Python workers (pandas UDFs, state
+    functions, partition writers) by adding a zip of it with ``addPyFile``.
+
+    The zip is written under the shared folder.  When that folder is not a
+    local path, install the package on the executors instead; nothing is
+    shipped and ``None`` is returned.
+    """
+    import os
+    import zipfile
+
+    import tagwise
+
+    base = shared_dir(spark)
+    if "://" in base and not base.startswith("file:"):
+        return None
+    folder = new_work_dir(spark, "pyfiles").removeprefix("file:")
+    os.makedirs(folder)
+    pkg = os.path.dirname(os.path.abspath(tagwise.__file__))
+    target = os.path.join(folder, "tagwise.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _, names in os.walk(pkg):
+            for n in names:
+                if n.endswith(".py"):
+                    full = os.path.join(dirpath, n)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(target)
+    return target

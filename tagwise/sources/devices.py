@@ -95,3 +95,30 @@ def read_jsonl_objects(spark: SparkSession, prefix: str) -> DataFrame:
         (F.col("_pos") - F.col("_first") + F.col("_offset") + 1).cast("int").alias("line_no"),
         "line",
     )
+
+
+def device_load(spark: SparkSession, prefix: str, table_path: str, quarantine_path: str, path_of=None) -> DataFrame:
+    """Load every object under ``prefix`` into the device table.
+
+    Accepted lines are appended to ``table_path``, rejected lines (with
+    object path, line number and reason) to ``quarantine_path``.  Returns
+    the load summary: files read, accepted and rejected lines.  ``path_of``
+    optionally maps the file URI column to the object path to store.
+    """
+    lines = read_jsonl_objects(spark, prefix)
+    if path_of is not None:
+        lines = lines.withColumn("object_path", path_of(F.col("object_path")))
+    parsed = parse_device_lines(lines).persist()
+    try:
+        ok = F.col("reject_reason").isNull()
+        parsed.filter(ok).select("object_path", "line_no", *rules.DEVICE_KEYS).write.mode("append").parquet(table_path)
+        parsed.filter(~ok).select("object_path", "line_no", "line", "reject_reason").write.mode("append").parquet(quarantine_path)
+        summary = parsed.agg(
+            F.count_distinct("object_path").alias("files"),
+            F.count_if(ok).alias("success_count"),
+            F.count_if(~ok).alias("fail_count"),
+        )
+        row = summary.first()
+    finally:
+        parsed.unpersist()
+    return spark.createDataFrame([tuple(row)], "files long, success_count long, fail_count long")

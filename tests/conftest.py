@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 os.environ["TZ"] = "UTC"
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH")) if p)
 time.tzset()
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
