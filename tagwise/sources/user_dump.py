@@ -13,14 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 USER_DUMP_SCHEMA = "id BIGINT, user_id STRING, uname STRING, phone_num STRING, birthday STRING, gender INT, address STRING, ts TIMESTAMP"
 DUMP_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-CSV_OPTIONS = {
+WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "nullValue": "",
     "emptyValue": '""',
     "timestampFormat": DUMP_TIMESTAMP_FORMAT,
+    "encoding": "UTF-8",
+    "quoteAll": "false",
+    # the CSV writer trims surrounding white space by default; keep values whole
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# On read, an unquoted empty field comes back as the parser's null marker and
+# a quoted "" as the empty value.  With the marker also set to "" the two
+# would both become null, so the marker is a string no text value holds.
+NULL_MARKER = "\u0000"
+
+READ_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "nullValue": NULL_MARKER,
+    "emptyValue": "",
+    "timestampFormat": DUMP_TIMESTAMP_FORMAT,
     "mode": "FAILFAST",
     "encoding": "UTF-8",
 }
@@ -28,10 +47,9 @@ CSV_OPTIONS = {
 
 def read_user_dump(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
     """Read dump files under ``path`` with the declared user schema."""
-    return spark.read.schema(USER_DUMP_SCHEMA).options(**{**CSV_OPTIONS, **(options or {})}).csv(path)
+    return spark.read.schema(USER_DUMP_SCHEMA).options(**{**READ_OPTIONS, **(options or {})}).csv(path)
 
 
 def write_user_dump(df: DataFrame, path: str) -> None:
     """Write users in the dump layout (the same options read it back)."""
-    opts = {k: v for k, v in CSV_OPTIONS.items() if k in ("header", "quote", "escape", "nullValue", "emptyValue", "timestampFormat", "encoding")}
-    df.write.options(**opts, quoteAll="false").mode("errorifexists").csv(path)
+    df.write.options(**WRITE_OPTIONS).mode("errorifexists").csv(path)

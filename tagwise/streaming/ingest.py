@@ -8,6 +8,7 @@ sinks replace their own per-batch folder on retry.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +18,6 @@ from tagwise.sources.behavior import with_event_time
 from tagwise.streaming.common import write_batch_folder
 from tagwise.streaming.tagging import decoded_behavior_stream
 from tagwise.functions import rules
-from tagwise.functions.columns import epoch_millis_from_mixed
 
 
 def _trigger(t):
@@ -35,21 +35,45 @@ def start_behavior_ingest(messages: DataFrame, out_path: str, checkpoint: str, d
     ).start(out_path)
 
 
+ORDER_DETAIL_COLUMNS = ["order_id", "line_no", "user_id", "user_name", "phone_number", "product_id", "color", "size",
+                        "sale_num", "sale_amount", "total_amount", "event_time"]
+
+
+def committed_keys(spark: SparkSession, root: str, batch_id: int, keys: list[str]) -> DataFrame | None:
+    """Keys already written by batches before ``batch_id`` under ``root``, or
+    None when nothing has been written yet."""
+    try:
+        table = spark.read.parquet(root)
+    except AnalysisException:
+        return None
+    return table.filter(F.col("batch_id") < F.lit(int(batch_id))).select(*keys)
+
+
 def start_order_enrich(lines: DataFrame, users: DataFrame, products: DataFrame, out_path: str, checkpoint: str,
-                       dedupe_delay: str = "3 days", trigger: dict | None = None):
+                       trigger: dict | None = None):
     """Stream order lines, enrich against static users and products, append each line once.
 
-    Repeated lines are dropped across batches by (order_id, line_no) within
-    a watermark on the line's creation time, which bounds the state.
+    A line may arrive again in a later batch or long after its creation
+    time, so repeats are not dropped in bounded streaming state (that would
+    discard late lines with the watermark).  Instead each micro-batch keeps
+    one row per (order_id, line_no) and anti-joins the keys already in the
+    detail table, reading only those two columns of earlier batch folders.
+    The batch is then written to its own folder, replaced on retry, so a
+    restart neither loses nor repeats a line.
     """
-    timed = lines.withColumn("_created", F.timestamp_millis(epoch_millis_from_mixed(F.col("created_ts"))))
-    unique = timed.withWatermark("_created", dedupe_delay).dropDuplicatesWithinWatermark(["order_id", "line_no"]).drop("_created")
-    detail = orders.order_detail_enrich(unique, users, products, dedupe=False)
-    cols = ["order_id", "line_no", "user_id", "user_name", "phone_number", "product_id", "color", "size", "sale_num",
-            "sale_amount", "total_amount", "event_time"]
-    return detail.select(*cols).writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(
+    keys = ["order_id", "line_no"]
+
+    def each(batch: DataFrame, batch_id: int):
+        fresh = batch.dropDuplicates(keys)
+        seen = committed_keys(batch.sparkSession, out_path, batch_id, keys)
+        if seen is not None:
+            fresh = fresh.join(seen, keys, "left_anti")
+        detail = orders.order_detail_enrich(fresh, users, products, dedupe=False)
+        write_batch_folder(detail.select(*ORDER_DETAIL_COLUMNS), out_path, batch_id)
+
+    return lines.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(
         **_trigger(trigger)
-    ).start(out_path)
+    ).start()
 
 
 def device_line_numbers(batch: DataFrame) -> DataFrame:
