@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwise.operators import activity, logs, orders, sampling, similarity
+from tagwise.operators import activity, learning, logs, orders, sampling, similarity
 from tagwise.operators.envelopes import user_tag_snapshot
 from tagwise.operators.scoring import engagement_score
 from tagwise.plans.profiling import ENGAGEMENT_SCORE_SQL, USER_TAG_SNAPSHOT_SQL
@@ -204,6 +204,25 @@ def similar_users_by_category(spark: SparkSession, tables_dir: str, query_users=
     return similarity.category_similar_users(_t(spark, tables_dir, "user_behavior"), list(query_users), k)
 
 
+# --- learned segments and tags -------------------------------------------------
+
+def user_vector_clusters(spark: SparkSession, tables_dir: str, k: int = 8, seed: int = 42) -> DataFrame:
+    """Behavior segment (k-means cluster) of every user vector, per model version."""
+    return learning.vector_clusters(_t(spark, tables_dir, "user_vectors"), k=k, seed=seed)
+
+
+def learned_gender_model(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Gender code predicted from behavior mix, trained on the dump's codes."""
+    return learning.learned_gender_model(_t(spark, tables_dir, "user_behavior"), _t(spark, tables_dir, "shop_users"),
+                                         seed=seed)
+
+
+def learned_age_band_model(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Age band predicted from behavior mix, trained on profile ages."""
+    return learning.learned_age_band_model(_t(spark, tables_dir, "user_behavior"),
+                                           _t(spark, tables_dir, "user_profiles"), seed=seed)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -47,6 +47,19 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def write_shared(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh Parquet folder under the shared folder and
+    read it back.
+
+    This cuts the lineage: later actions read the written rows instead of
+    recomputing them, and a lost executor costs no recomputation from the
+    sources.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ship_package(spark: SparkSession) -> str | None:
     """Make ``tagwise`` importable by Python workers (pandas UDFs, state
     functions, partition writers) by adding a zip of it with ``addPyFile``.
