@@ -154,11 +154,28 @@ def approx_cosine_neighbors(
     found = _top_k(scored, "similarity", k, descending=True)
 
     zero = v.filter(F.col("vnorm") == 0).select(F.col("vec_id").alias("query_vec_id"))
-    smallest = v.select(F.col("vec_id").alias("neighbor_vec_id")).orderBy("neighbor_vec_id").limit(k + 1)
-    # the right side has at most k + 1 rows, so each zero vector pairs with k + 1 ids
-    zero_pairs = zero.crossJoin(F.broadcast(smallest)).filter(F.col("query_vec_id") != F.col("neighbor_vec_id"))
-    zero_top = _top_k(zero_pairs.withColumn("similarity", F.lit(0.0)), "similarity", k, descending=True)
-    return found.unionByName(zero_top).select("query_vec_id", "neighbor_vec_id", "similarity", "rank")
+    zero_top = _smallest_others(zero, "query_vec_id", "neighbor_vec_id", _smallest_ids(v, "vec_id", k + 1), k)
+    return found.unionByName(zero_top.withColumn("similarity", F.lit(0.0))).select(
+        "query_vec_id", "neighbor_vec_id", "similarity", "rank"
+    )
+
+
+def _smallest_ids(df: DataFrame, col: str, n: int) -> list:
+    """The ``n`` smallest values of ``col`` (a top-n, at most ``n`` values reach the driver)."""
+    return [r[0] for r in df.select(col).orderBy(col).limit(int(n)).collect()]
+
+
+def _smallest_others(queries: DataFrame, query_col: str, out_col: str, ids: list, k: int) -> DataFrame:
+    """For each query row: the first k of ``ids`` other than itself, ranked 1..k.
+
+    ``ids`` is a short literal list (at most k + 1 or 2k + 1 values), so
+    every query row expands to at most k rows without a join.
+    """
+    lit_ids = F.array(*[F.lit(i) for i in ids]) if ids else F.array().cast(f"array<{dict(queries.dtypes)[query_col]}>")
+    others = F.slice(F.filter(lit_ids, lambda x: x != F.col(query_col)), 1, k)
+    return queries.select(query_col, F.posexplode(others).alias("_pos", out_col)).select(
+        query_col, out_col, (F.col("_pos") + 1).cast("int").alias("rank")
+    )
 
 
 def category_similar_users(behavior: DataFrame, query_users: list[str], k: int = 10) -> DataFrame:
@@ -191,9 +208,8 @@ def category_similar_users(behavior: DataFrame, query_users: list[str], k: int =
         "query_user", "neighbor_user", (F.col("dot") / (F.col("qnorm") * F.col("unorm"))).alias("similarity")
     )
     present = qn.select("query_user")
-    fill = norms.select(F.col("user_id").alias("neighbor_user")).orderBy("neighbor_user").limit(2 * k + 1)
-    # both sides are bounded: query users times at most 2k + 1 filler ids
-    zeros = present.crossJoin(F.broadcast(fill)).filter(F.col("query_user") != F.col("neighbor_user")).withColumn(
+    fill = _smallest_ids(norms, "user_id", 2 * k + 1)
+    zeros = _smallest_others(present, "query_user", "neighbor_user", fill, 2 * k).drop("rank").withColumn(
         "similarity", F.lit(0.0)
     )
     allc = positive.unionByName(zeros).groupBy("query_user", "neighbor_user").agg(F.max("similarity").alias("similarity"))
