@@ -116,29 +116,49 @@ def _signature_udf(planes: np.ndarray, bands: int, bits: int):
     return signature
 
 
+def lsh_parameters(n: int, design_similarity: float = 0.7, pair_recall: float = 0.99) -> tuple[int, int]:
+    """(bits per band, bands) for ``n`` vectors.
+
+    Bits grow with log2(n) so that a band bucket holds about n / 2**bits
+    unrelated vectors (a few dozen); bands are then the fewest that find a
+    pair of cosine ``design_similarity`` with probability ``pair_recall``.
+    A random hyperplane separates two vectors at angle t with probability
+    t / pi, so a band of b bits matches with probability (1 - t/pi)**b.
+    """
+    bits = max(4, int(math.log2(max(n, 2))) - 4)
+    p = 1.0 - math.acos(design_similarity) / math.pi
+    bands = math.ceil(math.log(1.0 - pair_recall) / math.log(1.0 - p ** bits))
+    return bits, max(1, bands)
+
+
 def approx_cosine_neighbors(
     vectors: DataFrame,
     k: int = 10,
     dim: int = 32,
-    bands: int = 40,
-    bits: int = 12,
+    bands: int | None = None,
+    bits: int | None = None,
     seed: int = 7,
+    design_similarity: float = 0.7,
 ) -> DataFrame:
     """Approximate k most similar vectors for every vector, by cosine.
 
     Random-hyperplane signatures are cut into ``bands`` codes of ``bits``
     bits; vectors sharing any band code become candidate pairs (an equi-join
     on (band, code), so the work grows with bucket sizes rather than with
-    all pairs).  Candidates are scored exactly and ranked.  Zero vectors
-    have similarity 0.0 with everything, so their neighbors are simply the
-    k smallest other ids, found exactly without hashing.
+    all pairs).  Candidates are scored exactly and ranked.  Unless given,
+    ``bits`` and ``bands`` follow from the vector count (``lsh_parameters``).
+    Zero vectors have similarity 0.0 with everything, so their neighbors are
+    simply the k smallest other ids, found exactly without hashing.
     """
     v = vectors.filter(F.col("embedding").isNotNull() & (F.size("embedding") == dim)).select(
         "vec_id", "embedding", norm(F.col("embedding")).alias("vnorm")
     )
+    live = v.filter(F.col("vnorm") > 0)
+    if bands is None or bits is None:
+        auto_bits, auto_bands = lsh_parameters(live.count(), design_similarity)
+        bits, bands = bits or auto_bits, bands or auto_bands
     planes = np.random.default_rng(seed).standard_normal((bands * bits, dim))
     sig = _signature_udf(planes, bands, bits)
-    live = v.filter(F.col("vnorm") > 0)
     codes = live.select("vec_id", F.posexplode(sig(F.col("embedding"))).alias("band", "code"))
     a = codes.select(F.col("vec_id").alias("query_vec_id"), "band", "code")
     b = codes.select(F.col("vec_id").alias("neighbor_vec_id"), "band", "code")
