@@ -12,6 +12,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # per-user stream state lives in RocksDB on local disk, checkpointed as changelogs
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -20,7 +23,8 @@ def build_session(app_name: str = "tagwise", master: str | None = None, conf: di
     """Get or create a session with the settings the library expects.
 
     Timestamps are rendered in UTC, adaptive execution re-plans joins and
-    splits skewed partitions at run time.  ``conf`` overrides any default.
+    splits skewed partitions at run time, and stream state is kept in
+    RocksDB so that it can outgrow memory.  ``conf`` overrides any default.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
