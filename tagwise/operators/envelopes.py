@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tagwise.functions import rules
 from tagwise.functions.columns import age_band, double_text, raw_bmi, round_half_up, bmi_class, zodiac_sign
 from tagwise.operators import gender as g
-from tagwise.operators.taggers import age_group_tag, body_metrics_tag, constellation_tag
 
 ENVELOPE_COLUMNS = ["tagger", "seq", "user_id", "tags", "version"]
 
@@ -45,37 +44,63 @@ def gender_scores_json(female: Column, male: Column, family: Column) -> Column:
     return F.when(female.isNotNull(), F.to_json(F.struct(female.alias("female"), male.alias("male"), family.alias("family"))))
 
 
+def age_tags(user_id: Column) -> dict[str, Column]:
+    """Age tagger values of one event's user."""
+    return {
+        "age_group": age_band(user_id),
+        "age_confidence": double_text(F.lit(rules.AGE_CONFIDENCE).cast("double")),
+    }
+
+
+def gender_tags(gender: Column, female: Column, male: Column, family: Column) -> dict[str, Column]:
+    """Gender tagger values from a running gender tag."""
+    return {"gender": gender, "gender_scores": gender_scores_json(female, male, family)}
+
+
+def body_tags(height: Column, weight: Column) -> dict[str, Column]:
+    """Body tagger values of one profile reading."""
+    raw = raw_bmi(height, weight)
+    return {
+        "height": double_text(height.cast("double")),
+        "weight": double_text(weight.cast("double")),
+        "bmi": double_text(round_half_up(raw, 1)),
+        "bmi_category": bmi_class(raw),
+    }
+
+
+def zodiac_tags(birthday: Column) -> dict[str, Column]:
+    """Zodiac tagger values of one profile reading."""
+    return {"constellation": zodiac_sign(birthday), "birthday": birthday}
+
+
 def age_envelopes(behavior: DataFrame) -> DataFrame:
-    t = age_group_tag(behavior)
-    return tag_envelope(t, "age", {"age_group": F.col("age_group"), "age_confidence": double_text(F.col("age_confidence"))})
+    t = behavior.filter(F.col("user_id").isNotNull())
+    return tag_envelope(t, "age", age_tags(F.col("user_id")))
 
 
 def gender_envelopes(history: DataFrame) -> DataFrame:
     """Envelopes from gender_tag_history rows."""
-    return tag_envelope(
-        history,
-        "gender",
-        {"gender": F.col("gender"), "gender_scores": gender_scores_json(F.col("female"), F.col("male"), F.col("family"))},
-    )
+    return tag_envelope(history, "gender", gender_tags(F.col("gender"), F.col("female"), F.col("male"), F.col("family")))
 
 
 def body_envelopes(profile: DataFrame) -> DataFrame:
-    t = body_metrics_tag(profile)
-    return tag_envelope(
-        t,
-        "body",
-        {
-            "height": double_text(F.col("height")),
-            "weight": double_text(F.col("weight")),
-            "bmi": double_text(F.col("bmi")),
-            "bmi_category": F.col("bmi_category"),
-        },
-    )
+    t = profile.filter(F.col("user_id").isNotNull())
+    return tag_envelope(t, "body", body_tags(F.col("height"), F.col("weight")))
 
 
 def zodiac_envelopes(profile: DataFrame) -> DataFrame:
-    t = constellation_tag(profile)
-    return tag_envelope(t, "zodiac", {"constellation": F.col("constellation"), "birthday": F.col("birthday")})
+    t = profile.filter(F.col("user_id").isNotNull())
+    return tag_envelope(t, "zodiac", zodiac_tags(F.col("birthday")))
+
+
+def fan_out_envelopes(df: DataFrame, taggers: dict[str, dict[str, Column]], version: int = rules.TAG_VERSION,
+                      position: str = "seq") -> DataFrame:
+    """Several taggers' envelopes for each row of ``df`` from one pass:
+    one row per (input row, tagger), by exploding an array of (tagger, tags)."""
+    pairs = F.array(*[F.struct(F.lit(name).alias("tagger"), tag_map(tags).alias("tags")) for name, tags in taggers.items()])
+    return df.select(F.col(position).alias("seq"), "user_id", F.explode(pairs).alias("_e")).select(
+        F.col("_e.tagger").alias("tagger"), "seq", "user_id", F.col("_e.tags").alias("tags"), F.lit(version).alias("version")
+    )
 
 
 def tag_union(*envelopes: DataFrame) -> DataFrame:
@@ -87,13 +112,25 @@ def tag_union(*envelopes: DataFrame) -> DataFrame:
 
 
 def tag_union_batch(behavior: DataFrame, profile: DataFrame) -> DataFrame:
-    """Age and gender envelopes per event, body and zodiac per profile reading."""
-    return tag_union(
-        age_envelopes(behavior),
-        gender_envelopes(g.gender_tag_history(behavior)),
-        body_envelopes(profile),
-        zodiac_envelopes(profile),
+    """Age and gender envelopes per event, body and zodiac per profile reading.
+
+    Age and gender come from the running gender rows (the same events with a
+    user), and body and zodiac from one pass over the readings, so neither
+    table is read once per tagger.
+    """
+    history = g.gender_tag_history(behavior)
+    events = fan_out_envelopes(
+        history,
+        {
+            "age": age_tags(F.col("user_id")),
+            "gender": gender_tags(F.col("gender"), F.col("female"), F.col("male"), F.col("family")),
+        },
+    )
+    readings = fan_out_envelopes(
+        profile.filter(F.col("user_id").isNotNull()),
+        {"body": body_tags(F.col("height"), F.col("weight")), "zodiac": zodiac_tags(F.col("birthday"))},
     )
+    return events.unionByName(readings).select(*ENVELOPE_COLUMNS)
 
 
 def _latest(value: Column, when_present: Column | None = None) -> Column:
@@ -124,9 +161,11 @@ def profile_snapshot(profile: DataFrame) -> DataFrame:
     )
 
 
-def behavior_snapshot(behavior: DataFrame) -> DataFrame:
-    """Per user age band and final gender tag (the last running gender tag)."""
-    tags = g.gender_tag(behavior)
+def behavior_snapshot(behavior: DataFrame, extra_aggs=()) -> DataFrame:
+    """Per user age band and final gender tag (the last running gender tag),
+    plus any ``extra_aggs`` over the user's events from the same pass."""
+    tags = g.gender_tag(behavior, extra_aggs=extra_aggs)
+    extra = tags.columns[5:]
     return tags.select(
         "user_id",
         age_band(F.col("user_id")).alias("age_group"),
@@ -135,6 +174,7 @@ def behavior_snapshot(behavior: DataFrame) -> DataFrame:
         "female",
         "male",
         "family",
+        *extra,
     )
 
 
@@ -144,15 +184,17 @@ SNAPSHOT_COLUMNS = [
 ]
 
 
-def user_tag_snapshot(behavior: DataFrame, profile: DataFrame) -> DataFrame:
+def user_tag_snapshot(behavior: DataFrame, profile: DataFrame, extra_aggs=()) -> DataFrame:
     """One wide row per user with the latest value of each tag.
 
     Both sides are aggregated by user_id, so the full outer join between
-    them reuses that partitioning.
+    them reuses that partitioning.  ``extra_aggs`` (aggregates over each
+    user's events) are computed in the behavior pass and kept as columns.
     """
-    b = behavior_snapshot(behavior)
+    b = behavior_snapshot(behavior, extra_aggs)
     p = profile_snapshot(profile)
-    return b.join(p, on="user_id", how="full_outer").select(*SNAPSHOT_COLUMNS)
+    extra = b.columns[7:]
+    return b.join(p, on="user_id", how="full_outer").select(*SNAPSHOT_COLUMNS, *extra)
 
 
 def snapshot_kv_rows(snapshot: DataFrame, prefix: str = rules.KV_KEY_PREFIX, version: int = rules.TAG_VERSION) -> DataFrame:

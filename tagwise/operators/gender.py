@@ -87,15 +87,32 @@ def _score_parts(behavior: DataFrame, r: GenderRules) -> DataFrame:
     )
 
 
-def gender_stats_tenths(behavior: DataFrame, r: GenderRules = DEFAULT_RULES) -> DataFrame:
+def gender_stats_tenths(behavior: DataFrame, r: GenderRules = DEFAULT_RULES, extra_aggs=()) -> DataFrame:
     """Per user integer sums: f10, m10, y10 and the five counts.
 
     One ``groupBy`` with map-side partial aggregation, so a hot user costs
-    one partial row per input partition before the shuffle.
+    one partial row per input partition before the shuffle.  ``extra_aggs``
+    are further aggregate columns over the same events (users not null),
+    computed in the same pass.
     """
-    parts = _score_parts(behavior.filter(F.col("user_id").isNotNull()), r)
-    sums = ["f10", "m10", "y10", "n_female", "n_male", "n_family", "n_other", "n_total"]
-    return parts.groupBy("user_id").agg(*[F.sum(c).alias(c) for c in sums])
+    b = behavior.filter(F.col("user_id").isNotNull())
+    aff = affinity_expr(F.col("category"), F.col("event_type"), r)
+    w = weight_tenths_expr(F.col("event_type"), r)
+
+    def tenths(cls):
+        return F.sum(F.when(aff == cls, w).otherwise(0).cast("bigint"))
+
+    return b.groupBy("user_id").agg(
+        tenths("female").alias("f10"),
+        tenths("male").alias("m10"),
+        tenths("family").alias("y10"),
+        F.count_if(aff == "female").alias("n_female"),
+        F.count_if(aff == "male").alias("n_male"),
+        F.count_if(aff == "family").alias("n_family"),
+        F.count_if(aff == "other").alias("n_other"),
+        F.count_if(aff.isNotNull()).alias("n_total"),
+        *extra_aggs,
+    )
 
 
 def gender_stats(behavior: DataFrame, r: GenderRules = DEFAULT_RULES) -> DataFrame:
@@ -154,9 +171,12 @@ def label_columns(f10="f10", m10="m10", y10="y10", n_total="n_total") -> list[Co
     ]
 
 
-def gender_tag(behavior: DataFrame, r: GenderRules = DEFAULT_RULES) -> DataFrame:
-    """Per user label and rounded shares over all their behavior."""
-    return gender_stats_tenths(behavior, r).select("user_id", *label_columns())
+def gender_tag(behavior: DataFrame, r: GenderRules = DEFAULT_RULES, extra_aggs=()) -> DataFrame:
+    """Per user label and rounded shares over all their behavior (plus any
+    ``extra_aggs`` computed in the same aggregation)."""
+    t = gender_stats_tenths(behavior, r, extra_aggs)
+    keep = [c for c in t.columns if c not in ("user_id", "f10", "m10", "y10", "n_female", "n_male", "n_family", "n_other", "n_total")]
+    return t.select("user_id", *label_columns(), *keep)
 
 
 def gender_confidence(behavior: DataFrame, r: GenderRules = DEFAULT_RULES) -> DataFrame:

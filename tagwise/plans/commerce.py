@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagwise.operators import activity, learning, logs, orders, sampling, similarity
 from tagwise.operators.envelopes import user_tag_snapshot
-from tagwise.operators.scoring import engagement_score
+from tagwise.operators.scoring import engagement_weight_hundredths
 from tagwise.plans.profiling import ENGAGEMENT_SCORE_SQL, USER_TAG_SNAPSHOT_SQL
 from tagwise.sources import behavior as bsrc
 from tagwise.sources import devices as dsrc
@@ -77,16 +77,20 @@ def comment_text_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_profile_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dump attributes joined with latest tags, engagement and revenue per known user."""
+    """Dump attributes joined with latest tags, engagement and revenue per known user.
+
+    The engagement score is one more aggregate in the snapshot's pass over
+    the behavior events, so the events are read and shuffled once.
+    """
     users = orders.user_dump_latest(_t(spark, tables_dir, "shop_users")).select(
         "user_id", "uname", "phone_num", F.col("gender").alias("gender_code")
     )
-    snap = user_tag_snapshot(_t(spark, tables_dir, "user_behavior"), _t(spark, tables_dir, "user_profiles")).select(
-        "user_id", "age_group", "gender", "bmi_category", "constellation"
+    score = (F.sum(engagement_weight_hundredths(F.col("event_type")).cast("bigint")) / 100.0).alias("score")
+    snap = user_tag_snapshot(_t(spark, tables_dir, "user_behavior"), _t(spark, tables_dir, "user_profiles"), [score]).select(
+        "user_id", "age_group", "gender", "bmi_category", "constellation", "score"
     )
-    eng = engagement_score(_t(spark, tables_dir, "user_behavior")).select("user_id", "score")
     rev = user_revenue(spark, tables_dir).select("user_id", "revenue")
-    return users.join(snap, "user_id", "left").join(eng, "user_id", "left").join(rev, "user_id", "left").select(
+    return users.join(snap, "user_id", "left").join(rev, "user_id", "left").select(
         "user_id", "uname", "phone_num", "gender_code", "age_group", "gender", "bmi_category", "constellation",
         "score", "revenue",
     )
