@@ -34,10 +34,13 @@ def user_dump_latest(users: DataFrame) -> DataFrame:
     return latest_by(users, "user_id", ["ts", "id"], [c for c in USER_COLUMNS if c != "user_id"]).select(*USER_COLUMNS)
 
 
-def latest_product(products: DataFrame) -> DataFrame:
-    """One catalog row per product_id (the largest ``id``), null ids left out."""
+def latest_product(products: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One catalog row per product_id (the largest ``id``), null ids left out.
+
+    ``columns`` limits the carried columns, so the scan reads only those.
+    """
     p = products.filter(F.col("product_id").isNotNull())
-    return latest_by(p, "product_id", ["id"], [c for c in p.columns if c != "product_id"])
+    return latest_by(p, "product_id", ["id"], columns or [c for c in p.columns if c != "product_id"])
 
 
 def order_event_time(df: DataFrame, ts_col: str = "ts") -> DataFrame:
@@ -63,11 +66,12 @@ def order_detail_enrich(lines: DataFrame, users: DataFrame, products: DataFrame,
     """
     d = rules.DEFAULT_BUYER
     l = lines.dropDuplicates(["order_id", "line_no"]) if dedupe else lines
-    prod = latest_product(products).select(
-        "product_id", "product_link", "item_id", "material", "sale_amount", "product_desc",
+    prod = latest_product(products, [
+        "product_link", "item_id", "material", "sale_amount", "product_desc",
         "is_online_sales", "color_list", "size_list", "recommendations_product_id",
-    )
-    buyers = user_dump_latest(users).select(
+    ])
+    # the dump's current row per user, carrying only the buyer fields used here
+    buyers = latest_by(users, "user_id", ["ts", "id"], ["uname", "phone_num", "address"]).select(
         F.col("user_id").alias("_buyer_id"), "uname", "phone_num", "address"
     )
     j = l.join(prod, on="product_id", how="inner").join(buyers, l["user_id"] == F.col("_buyer_id"), "left")
