@@ -39,14 +39,18 @@ ORDER_DETAIL_COLUMNS = ["order_id", "line_no", "user_id", "user_name", "phone_nu
                         "sale_num", "sale_amount", "total_amount", "event_time"]
 
 
-def committed_keys(spark: SparkSession, root: str, batch_id: int, keys: list[str]) -> DataFrame | None:
+def committed_keys(spark: SparkSession, root: str, batch_id: int, keys: list[str], days: list | None = None) -> DataFrame | None:
     """Keys already written by batches before ``batch_id`` under ``root``, or
-    None when nothing has been written yet."""
+    None when nothing has been written yet.  With ``days``, only those
+    ``event_day`` partitions are read."""
     try:
         table = spark.read.parquet(root)
     except AnalysisException:
         return None
-    return table.filter(F.col("batch_id") < F.lit(int(batch_id))).select(*keys)
+    done = table.filter(F.col("batch_id") < F.lit(int(batch_id)))
+    if days is not None:
+        done = done.filter(F.col("event_day").isin(*days))
+    return done.select(*keys)
 
 
 def start_order_enrich(lines: DataFrame, users: DataFrame, products: DataFrame, out_path: str, checkpoint: str,
@@ -57,19 +61,26 @@ def start_order_enrich(lines: DataFrame, users: DataFrame, products: DataFrame,
     time, so repeats are not dropped in bounded streaming state (that would
     discard late lines with the watermark).  Instead each micro-batch keeps
     one row per (order_id, line_no) and anti-joins the keys already in the
-    detail table, reading only those two columns of earlier batch folders.
-    The batch is then written to its own folder, replaced on retry, so a
-    restart neither loses nor repeats a line.
+    detail table.  The table is partitioned by the line's event day, and a
+    repeat has the same day, so only the partitions of the days present in
+    the batch (a handful, listed on the driver) are read, and only their two
+    key columns.  The batch is then written to its own folder, replaced on
+    retry, so a restart neither loses nor repeats a line.
     """
     keys = ["order_id", "line_no"]
 
     def each(batch: DataFrame, batch_id: int):
         fresh = batch.dropDuplicates(keys)
-        seen = committed_keys(batch.sparkSession, out_path, batch_id, keys)
-        if seen is not None:
-            fresh = fresh.join(seen, keys, "left_anti")
-        detail = orders.order_detail_enrich(fresh, users, products, dedupe=False)
-        write_batch_folder(detail.select(*ORDER_DETAIL_COLUMNS), out_path, batch_id)
+        detail = orders.order_detail_enrich(fresh, users, products, dedupe=False).select(*ORDER_DETAIL_COLUMNS)
+        cached = detail.withColumn("event_day", F.to_date("event_time")).persist()
+        try:
+            # distinct event days of one micro-batch: a few values
+            days = [r[0] for r in cached.select("event_day").distinct().collect()]
+            seen = committed_keys(batch.sparkSession, out_path, batch_id, keys + ["event_day"], days)
+            new = cached if seen is None else cached.join(seen, keys + ["event_day"], "left_anti")
+            new.write.mode("overwrite").partitionBy("event_day").parquet(f"{out_path}/batch_id={int(batch_id)}")
+        finally:
+            cached.unpersist()
 
     return lines.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(
         **_trigger(trigger)
