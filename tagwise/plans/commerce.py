@@ -228,7 +228,7 @@ def learned_age_band_model(spark: SparkSession, tables_dir: str, seed: int = 42)
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# The same results stated in plain SQL (DuckDB dialect), for the tests.
 
 USER_DUMP_LATEST_SQL = """
 SELECT user_id, id, uname, phone_num, birthday, gender, address, ts FROM shop_users

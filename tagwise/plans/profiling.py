@@ -131,7 +131,7 @@ def source_weighted_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the jobs above.
+# The same results stated in plain SQL (DuckDB dialect), for the tests.
 
 _AFFINITY = """CASE WHEN category IS NULL OR event_type IS NULL THEN NULL
      WHEN category IN ('女装','女鞋','美容护肤','女士内衣','饰品','孕妇装','童装') THEN 'female'

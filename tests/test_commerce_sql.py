@@ -1,4 +1,4 @@
-"""Order, device, log, message and look-alike jobs equal their reference SQL."""
+"""Order, device, log, message and look-alike jobs equal the plain-SQL statements of their results."""
 
 import pytest
 

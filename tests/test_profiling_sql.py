@@ -1,4 +1,4 @@
-"""Each profiling job equals its reference SQL on the sample tables."""
+"""Each profiling job equals the plain-SQL statement of its result on the sample tables."""
 
 import pytest
 
