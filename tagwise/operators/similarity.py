@@ -142,36 +142,64 @@ def approx_cosine_neighbors(
 ) -> DataFrame:
     """Approximate k most similar vectors for every vector, by cosine.
 
-    Random-hyperplane signatures are cut into ``bands`` codes of ``bits``
-    bits; vectors sharing any band code become candidate pairs (an equi-join
-    on (band, code), so the work grows with bucket sizes rather than with
-    all pairs).  Candidates are scored exactly and ranked.  Unless given,
-    ``bits`` and ``bands`` follow from the vector count (``lsh_parameters``).
-    Zero vectors have similarity 0.0 with everything, so their neighbors are
-    simply the k smallest other ids, found exactly without hashing.
+    Copies (vectors with equal embeddings) are hashed once: each distinct
+    embedding is one group carrying its smallest id and its k + 1 smallest
+    ids, found with a per-group row limit that Spark applies on the map side,
+    so a group of copies holding a large share of all vectors costs no
+    pairs.  Random-hyperplane signatures of the groups are cut into
+    ``bands`` codes of ``bits`` bits; groups sharing any band code become
+    candidate pairs (an equi-join on (band, code), so the work grows with
+    bucket sizes rather than with all pairs), scored exactly, and each group
+    keeps its k best neighbor groups.  A vector's k nearest then lie among
+    its own copies and the k smallest ids of those groups, at most k * k + k
+    + 1 candidates per vector.  Unless given, ``bits`` and ``bands`` follow
+    from the number of groups (``lsh_parameters``).  Zero vectors have
+    similarity 0.0 with everything, so their neighbors are simply the k
+    smallest other ids, found exactly without hashing.
     """
     v = vectors.filter(F.col("embedding").isNotNull() & (F.size("embedding") == dim)).select(
         "vec_id", "embedding", norm(F.col("embedding")).alias("vnorm")
     )
     live = v.filter(F.col("vnorm") > 0)
+    first = Window.partitionBy("embedding").orderBy("vec_id")
+    groups = (
+        live.withColumn("_r", F.row_number().over(first))
+        .filter(F.col("_r") <= k + 1)
+        .groupBy("embedding")
+        .agg(F.min("vec_id").alias("rep"), F.sort_array(F.collect_list("vec_id")).alias("ids"), F.first("vnorm").alias("vnorm"))
+    )
     if bands is None or bits is None:
-        auto_bits, auto_bands = lsh_parameters(live.count(), design_similarity)
+        auto_bits, auto_bands = lsh_parameters(groups.count(), design_similarity)
         bits, bands = bits or auto_bits, bands or auto_bands
     planes = np.random.default_rng(seed).standard_normal((bands * bits, dim))
     sig = _signature_udf(planes, bands, bits)
-    codes = live.select("vec_id", F.posexplode(sig(F.col("embedding"))).alias("band", "code"))
-    a = codes.select(F.col("vec_id").alias("query_vec_id"), "band", "code")
-    b = codes.select(F.col("vec_id").alias("neighbor_vec_id"), "band", "code")
+    codes = groups.select("rep", F.posexplode(sig(F.col("embedding"))).alias("band", "code"))
+    a = codes.select(F.col("rep").alias("query_vec_id"), "band", "code")
+    b = codes.select(F.col("rep").alias("neighbor_vec_id"), "band", "code")
     cand = a.join(b, ["band", "code"]).filter(F.col("query_vec_id") != F.col("neighbor_vec_id")).select(
         "query_vec_id", "neighbor_vec_id"
     ).distinct()
-    qv = live.select(F.col("vec_id").alias("query_vec_id"), F.col("embedding").alias("q_emb"), F.col("vnorm").alias("q_norm"))
-    cv = live.select(F.col("vec_id").alias("neighbor_vec_id"), F.col("embedding").alias("c_emb"), F.col("vnorm").alias("c_norm"))
+    qv = groups.select(F.col("rep").alias("query_vec_id"), F.col("embedding").alias("q_emb"), F.col("vnorm").alias("q_norm"))
+    cv = groups.select(F.col("rep").alias("neighbor_vec_id"), F.col("embedding").alias("c_emb"), F.col("vnorm").alias("c_norm"))
     scored = cand.join(qv, "query_vec_id").join(cv, "neighbor_vec_id").select(
         "query_vec_id", "neighbor_vec_id",
         (dot(F.col("q_emb"), F.col("c_emb")) / (F.col("q_norm") * F.col("c_norm"))).alias("similarity"),
     )
-    found = _top_k(scored, "similarity", k, descending=True)
+    near_groups = _top_k(scored, "similarity", k, descending=True)
+
+    # candidates per group: the k smallest ids of each near group, and its own copies
+    ids = groups.select(F.col("rep").alias("neighbor_vec_id"), "ids")
+    from_near = near_groups.join(ids, "neighbor_vec_id").select(
+        F.col("query_vec_id").alias("rep"), F.explode(F.slice("ids", 1, k)).alias("neighbor_vec_id"), "similarity"
+    )
+    self_sim = dot(F.col("embedding"), F.col("embedding")) / (F.col("vnorm") * F.col("vnorm"))
+    own = groups.select("rep", F.explode("ids").alias("neighbor_vec_id"), self_sim.alias("similarity"))
+    per_group = from_near.unionByName(own)
+    members = live.join(groups.select("embedding", "rep"), "embedding").select(F.col("vec_id").alias("query_vec_id"), "rep")
+    pairs = members.join(per_group, "rep").filter(F.col("query_vec_id") != F.col("neighbor_vec_id")).select(
+        "query_vec_id", "neighbor_vec_id", "similarity"
+    )
+    found = _top_k(pairs, "similarity", k, descending=True)
 
     zero = v.filter(F.col("vnorm") == 0).select(F.col("vec_id").alias("query_vec_id"))
     zero_top = _smallest_others(zero, "query_vec_id", "neighbor_vec_id", _smallest_ids(v, "vec_id", k + 1), k)

@@ -142,3 +142,40 @@ def test_device_bounded_sample(spark, d):
         assert len(got) == len(pool)
     else:
         assert 5 <= len(got) <= min(40, len(pool))
+
+
+def test_approx_neighbors_with_a_large_group_of_copies(spark):
+    # made-up vectors: 300 copies of one vector, 50 close to it, 150 random, plus odd rows
+    rng = np.random.default_rng(11)
+    base = rng.normal(0, 1, 32)
+    rows = [(i, [float(x) for x in base]) for i in range(300)]
+    rows += [(300 + i, [float(x) for x in base + rng.normal(0, 0.3, 32)]) for i in range(50)]
+    rows += [(350 + i, [float(x) for x in rng.normal(0, 1, 32)]) for i in range(150)]
+    rows += [(900, [0.0] * 32), (901, None), (902, [1.0] * 31)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    from tagwise.operators.similarity import approx_cosine_neighbors
+
+    got = {}
+    for r in approx_cosine_neighbors(df, k=10).collect():
+        got.setdefault(r.query_vec_id, []).append(r)
+    valid = [(i, e) for i, e in rows if e is not None and len(e) == 32]
+    ids = np.array([i for i, _ in valid])
+    x = np.array([e for _, e in valid])
+    n = np.linalg.norm(x, axis=1)
+    safe = np.where(n == 0, 1.0, n)
+    sim = (x @ x.T) / safe[:, None] / safe[None, :]
+    sim[n == 0, :] = 0.0
+    sim[:, n == 0] = 0.0
+    recalls = []
+    for a, q in enumerate(ids):
+        order = sorted((j for j in range(len(ids)) if j != a), key=lambda j: (-round(sim[a, j], 9), ids[j]))[:10]
+        want = {int(ids[j]) for j in order}
+        mine = sorted(got.get(int(q), []), key=lambda r: r.rank)
+        assert len(mine) <= 10
+        recalls.append(len(want & {r.neighbor_vec_id for r in mine}) / 10)
+    assert sum(recalls) / len(recalls) >= 0.9
+    # a copy's nearest are the smallest other copies
+    for q in (0, 5, 299):
+        assert [r.neighbor_vec_id for r in sorted(got[q], key=lambda r: r.rank)] == [i for i in range(11) if i != q][:10]
+    assert 901 not in got and 902 not in got
+    assert [r.neighbor_vec_id for r in sorted(got[900], key=lambda r: r.rank)] == list(range(10))
