@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagwise.functions import rules
-from tagwise.operators.running import DEFAULT_CHUNK_WIDTH, running_totals
+from tagwise.operators.running import running_totals
 
 
 @dataclass(frozen=True)
@@ -194,7 +194,7 @@ def gender_confidence(behavior: DataFrame, r: GenderRules = DEFAULT_RULES) -> Da
 def gender_tag_history(
     behavior: DataFrame,
     r: GenderRules = DEFAULT_RULES,
-    chunk_width: int = DEFAULT_CHUNK_WIDTH,
+    chunk_width: int | None = None,
 ) -> DataFrame:
     """Label and shares each user has after every event, in ``seq`` order.
 

@@ -16,27 +16,45 @@ as it has chunks, and the join in between reuses that partitioning.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_WIDTH = 1 << 16
 
 
+def chunk_width_for(df: DataFrame, order: str, minimum: int = DEFAULT_CHUNK_WIDTH) -> int:
+    """A chunk width for ``order``: the square root of its range, at least ``minimum``.
+
+    The offset step holds one row per chunk of a key and the running step
+    at most one chunk of rows, so with the square root neither holds more
+    than about sqrt(range) rows of one key.  One global min / max
+    aggregation.
+    """
+    lo, hi = df.agg(F.min(order), F.max(order)).first()
+    if lo is None:
+        return minimum
+    return max(int(minimum), math.isqrt(int(hi) - int(lo)) + 1)
+
+
 def running_totals(
     df: DataFrame,
     key: str,
     order: str,
     value_cols: list[str],
     out_cols: list[str] | None = None,
-    chunk_width: int = DEFAULT_CHUNK_WIDTH,
+    chunk_width: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums of ``value_cols`` per ``key`` in ``order``.
 
     ``order`` must be an integer column unique within a key; ``value_cols``
     should be integral so that the sums are exact in any evaluation order.
-    Output columns are named ``out_cols`` (default ``run_<col>``).
+    Output columns are named ``out_cols`` (default ``run_<col>``).  Without
+    ``chunk_width`` it follows from the order range (``chunk_width_for``).
     """
     out_cols = out_cols or [f"run_{c}" for c in value_cols]
+    chunk_width = chunk_width or chunk_width_for(df, order)
     chunk = "_chunk"
     staged = df.withColumn(chunk, F.floor(F.col(order) / F.lit(chunk_width)).cast("bigint"))
 
