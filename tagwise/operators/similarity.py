@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagwise.session import write_shared
+
 MAX_BROADCAST_QUERIES = 20000
 
 
@@ -168,6 +170,8 @@ def approx_cosine_neighbors(
         .groupBy("embedding")
         .agg(F.min("vec_id").alias("rep"), F.sort_array(F.collect_list("vec_id")).alias("ids"), F.first("vnorm").alias("vnorm"))
     )
+    # the groups feed hashing, scoring and expansion: write them once
+    groups = write_shared(groups, "vector-groups")
     if bands is None or bits is None:
         auto_bits, auto_bands = lsh_parameters(groups.count(), design_similarity)
         bits, bands = bits or auto_bits, bands or auto_bands
