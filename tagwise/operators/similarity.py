@@ -170,14 +170,16 @@ def approx_cosine_neighbors(
         .groupBy("embedding")
         .agg(F.min("vec_id").alias("rep"), F.sort_array(F.collect_list("vec_id")).alias("ids"), F.first("vnorm").alias("vnorm"))
     )
-    # the groups feed hashing, scoring and expansion: write them once
+    # groups feed the signatures, scoring and expansion: write them once
     groups = write_shared(groups, "vector-groups")
     if bands is None or bits is None:
         auto_bits, auto_bands = lsh_parameters(groups.count(), design_similarity)
         bits, bands = bits or auto_bits, bands or auto_bands
     planes = np.random.default_rng(seed).standard_normal((bands * bits, dim))
     sig = _signature_udf(planes, bands, bits)
-    codes = groups.select("rep", F.posexplode(sig(F.col("embedding"))).alias("band", "code"))
+    # both sides of the band join read the signatures computed once
+    signed = write_shared(groups.select("rep", sig(F.col("embedding")).alias("sig")), "vector-signatures")
+    codes = signed.select("rep", F.posexplode("sig").alias("band", "code"))
     a = codes.select(F.col("rep").alias("query_vec_id"), "band", "code")
     b = codes.select(F.col("rep").alias("neighbor_vec_id"), "band", "code")
     cand = a.join(b, ["band", "code"]).filter(F.col("query_vec_id") != F.col("neighbor_vec_id")).select(
