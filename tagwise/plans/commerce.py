@@ -108,6 +108,12 @@ def device_jsonl_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _accepted_devices(spark, tables_dir)
 
 
+def device_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device lines set aside by the ingest, with object, line number, text and reason."""
+    _, rejects = dsrc.device_jsonl_ingest(_t(spark, tables_dir, "device_lines"))
+    return rejects
+
+
 def device_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, accepted and rejected line counts of one device load."""
     return dsrc.device_ingest_summary(_t(spark, tables_dir, "device_lines"))
@@ -198,6 +204,17 @@ def rejected_vectors(spark: SparkSession, tables_dir: str, query_user: str = HOT
     return _vector_search(spark, tables_dir, "cosine", query_user, 10)[1]
 
 
+def vector_rejects(spark: SparkSession, tables_dir: str, dim: int = 32) -> DataFrame:
+    """User vectors that neighbor search leaves out, with the reason."""
+    v = _t(spark, tables_dir, "user_vectors")
+    reason = (
+        F.when(F.col("embedding").isNull(), "null vector")
+        .when(F.exists("embedding", lambda x: x.isNull()), "null element")
+        .when(F.size("embedding") != dim, "unexpected length")
+    )
+    return v.select("vec_id", "user_id", "model_version", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
 def approx_user_neighbors(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Approximate k most similar vectors for every vector (LSH)."""
     return similarity.approx_cosine_neighbors(_t(spark, tables_dir, "user_vectors"), k=k)
@@ -313,6 +330,24 @@ FROM device_lines
 WHERE json_valid(line) AND json_type(line) = 'OBJECT'
   AND len(list_filter([{", ".join(repr(k) for k in _DEVICE_KEYS)}], lambda k: NOT list_contains(json_keys(line), k))) = 0"""
 
+VECTOR_REJECTS_SQL = """
+SELECT vec_id, user_id, model_version,
+       CASE WHEN embedding IS NULL THEN 'null vector'
+            WHEN len(list_filter(embedding, lambda x: x IS NULL)) > 0 THEN 'null element'
+            ELSE 'unexpected length' END AS reason
+FROM user_vectors
+WHERE embedding IS NULL OR len(list_filter(embedding, lambda x: x IS NULL)) > 0 OR len(embedding) <> 32"""
+
+DEVICE_REJECTS_SQL = f"""
+WITH m AS (SELECT *, CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT'
+                     THEN list_filter([{", ".join(repr(k) for k in _DEVICE_KEYS)}], lambda k: NOT list_contains(json_keys(line), k)) END AS missing
+           FROM device_lines)
+SELECT object_path, line_no, line,
+       CASE WHEN line IS NULL OR trim(line) = '' THEN 'blank'
+            WHEN missing IS NULL THEN 'not_a_json_object'
+            ELSE 'missing_keys:' || array_to_string(missing, ',') END AS reject_reason
+FROM m WHERE missing IS NULL OR len(missing) > 0"""
+
 DEVICE_INGEST_SUMMARY_SQL = f"""
 SELECT COUNT(DISTINCT object_path) AS files, (SELECT COUNT(*) FROM ({DEVICE_JSONL_INGEST_SQL})) AS success_count,
        COUNT(*) - (SELECT COUNT(*) FROM ({DEVICE_JSONL_INGEST_SQL})) AS fail_count

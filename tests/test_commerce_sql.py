@@ -17,6 +17,8 @@ CASES = [
     ("order_log_summary", C.ORDER_LOG_SUMMARY_SQL),
     ("device_jsonl_ingest", C.DEVICE_JSONL_INGEST_SQL),
     ("device_ingest_summary", C.DEVICE_INGEST_SUMMARY_SQL),
+    ("device_rejects", C.DEVICE_REJECTS_SQL),
+    ("vector_rejects", C.VECTOR_REJECTS_SQL),
     ("latest_device_per_userkey", C.LATEST_DEVICE_PER_USERKEY_SQL),
     ("order_log_records", C.ORDER_LOG_RECORDS_SQL),
     ("behavior_json_decode", C.BEHAVIOR_JSON_DECODE_SQL),
