@@ -192,3 +192,29 @@ def vector_clusters(vectors: DataFrame, k: int = 8, seed: int = 42, max_iter: in
     for o in outputs:
         out = out.unionByName(o)
     return out
+
+
+def segment_profile(clusters: DataFrame, gender_tags: DataFrame, engagement: DataFrame) -> DataFrame:
+    """Per (model_version, cluster): vectors, distinct users, the users'
+    gender label counts and mean engagement, to name the segments.
+
+    ``clusters`` are ``vector_clusters`` rows, ``gender_tags`` per-user
+    gender labels and ``engagement`` per-user scores.  Users are joined on
+    their id; the final grouping has one group per segment and aggregates
+    partially, so a large segment costs one partial row per partition.
+    """
+    c = clusters.filter(F.col("cluster").isNotNull()).select("model_version", "cluster", "user_id")
+    tagged = c.join(gender_tags.select("user_id", "gender"), "user_id", "left").join(
+        engagement.select("user_id", "score"), "user_id", "left"
+    )
+    users = tagged.select("model_version", "cluster", "user_id", "gender", "score").dropDuplicates(
+        ["model_version", "cluster", "user_id"]
+    )
+    vectors = c.groupBy("model_version", "cluster").agg(F.count("*").alias("vectors"))
+    labels = users.groupBy("model_version", "cluster").agg(
+        F.count("*").alias("users"),
+        *[F.count_if(F.col("gender") == g).alias(f"{g}_users") for g in ("female", "male", "family", "unknown")],
+        F.count_if(F.col("gender").isNull()).alias("untagged_users"),
+        F.avg("score").alias("mean_engagement"),
+    )
+    return vectors.join(labels, ["model_version", "cluster"])

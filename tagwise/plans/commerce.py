@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tagwise.operators import activity, learning, logs, orders, sampling, similarity
 from tagwise.operators.envelopes import user_tag_snapshot
+from tagwise.operators.gender import gender_tag as gender_tag_of
+from tagwise.operators.scoring import engagement_score as engagement_score_of
 from tagwise.operators.scoring import engagement_weight_hundredths
 from tagwise.plans.profiling import ENGAGEMENT_SCORE_SQL, USER_TAG_SNAPSHOT_SQL
 from tagwise.sources import behavior as bsrc
@@ -232,6 +234,16 @@ def user_vector_clusters(spark: SparkSession, tables_dir: str, k: int = 8, seed:
     return learning.vector_clusters(_t(spark, tables_dir, "user_vectors"), k=k, seed=seed)
 
 
+def segment_profile(spark: SparkSession, tables_dir: str, k: int = 8, seed: int = 42) -> DataFrame:
+    """Gender mix and engagement of the users in each behavior segment."""
+    behavior = _t(spark, tables_dir, "user_behavior")
+    return learning.segment_profile(
+        user_vector_clusters(spark, tables_dir, k=k, seed=seed),
+        gender_tag_of(behavior),
+        engagement_score_of(behavior),
+    )
+
+
 def learned_gender_model(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Gender code predicted from behavior mix, trained on the dump's codes."""
     return learning.learned_gender_model(_t(spark, tables_dir, "user_behavior"), _t(spark, tables_dir, "shop_users"),

@@ -135,3 +135,19 @@ def test_clusters_cover_every_vector(spark):
     n = spark.read.parquet(f"{SF}/user_vectors.parquet").count()
     assert out.count() == n
     assert out.select("vec_id").distinct().count() == n
+
+
+def test_segment_profile_accounts_for_every_clustered_vector(spark):
+    clusters = C.user_vector_clusters(spark, SF)
+    seg = C.segment_profile(spark, SF).collect()
+    clustered = clusters.filter(F.col("cluster").isNotNull())
+    assert sum(r.vectors for r in seg) == clustered.count()
+    per = {(r.model_version, r.cluster): r for r in seg}
+    want_users = {
+        (r.model_version, r.cluster): r.n
+        for r in clustered.groupBy("model_version", "cluster").agg(F.countDistinct("user_id").alias("n")).collect()
+    }
+    assert {k: r.users for k, r in per.items()} == want_users
+    for r in seg:
+        assert r.female_users + r.male_users + r.family_users + r.unknown_users + r.untagged_users == r.users
+        assert r.users <= r.vectors
