@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +66,29 @@ def write_shared(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Written intermediate tables that live as long as the ``with`` block.
+
+    Yields a function that writes a DataFrame below one fresh folder and reads
+    it back, as :func:`write_shared` does.  The folder is deleted at the end of
+    the block, so a result that reads from it must itself be written inside.
+    """
+    folder, count = new_work_dir(spark, name), 0
+
+    def keep(df: DataFrame) -> DataFrame:
+        nonlocal count
+        path, count = f"{folder}/{count}", count + 1
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def ship_package(spark: SparkSession) -> str | None:
     """Make ``tagwise`` importable by Python workers (pandas UDFs, state
     functions, partition writers) by adding a zip of it with ``addPyFile``.
