@@ -11,7 +11,7 @@ from tagwise.llm.components import connected_components
 from tagwise.session import scratch_tables, write_shared
 from tagwise.sources.tables import read_table
 
-TILE_ROWS = 2048
+TILE_ROWS = 1536
 
 
 def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,12 +47,18 @@ def linked(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
     return sure
 
 
-def least_reachable(links: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric link matrix, the first row that it can reach."""
-    root, (i, j) = np.arange(len(links)), np.nonzero(links)
+def links_between(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
+    """:func:`linked` over blocks of rows, so that only the yes-or-no matrix is held whole."""
+    return np.concatenate([linked(a[at : at + 256], b, threshold) for at in range(0, len(a), 256)])
+
+
+def least_reachable(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``n`` rows, the first row that it can reach over the links ``i - j``."""
+    root = np.arange(n)
     while True:
         found = root.copy()
         np.minimum.at(found, i, root[j])
+        np.minimum.at(found, j, root[i])
         found = found[found]
         if (found == root).all():
             return root
@@ -67,19 +73,20 @@ def tile_links(threshold: float):
         unit = np.stack(rows["embedding"]).astype(np.float64)
         unit /= np.abs(unit).max(axis=1, keepdims=True)  # keeps squares of tiny and huge components finite
         unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-        links = linked(unit, unit, threshold)
-        np.fill_diagonal(links, False)
-        links |= links.T
-        tile, low, high = rows["tile"].to_numpy(), *key[-2:]
-        if low != high:  # links inside a tile are counted where it stands alone
-            links &= tile[:, None] != tile
+        tile, copies, (low, high) = rows["tile"].to_numpy(), rows["copies"].to_numpy(np.float64), key[-2:]
+        left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+        links, found = np.zeros(len(rows)), np.zeros((0, 0), bool)
+        if len(left) and len(right):
+            found = links_between(unit[left], unit[right], threshold)
+            if low == high:
+                np.fill_diagonal(found, False)
+            else:
+                links[right] = copies[left] @ found
+            links[left] = found @ copies[right]
+        i, j = np.nonzero(found)
+        first = least_reachable(len(rows), left[i], right[j])
         return pd.DataFrame(
-            {
-                "id": rows["id"],
-                "code": rows["code"],
-                "links": links.astype(np.int64) @ rows["copies"].to_numpy(),
-                "root": rows["id"].to_numpy()[least_reachable(links)],
-            }
+            {"id": rows["id"], "code": rows["code"], "links": links.astype(np.int64), "root": rows["id"].to_numpy()[first]}
         )
 
     return scan

@@ -13,7 +13,7 @@ from tagwise.session import scratch_tables, write_shared
 from tagwise.sources.tables import read_table
 
 SAMPLE_ROWS = 4096
-QUERY_BLOCK = 8192
+QUERY_BLOCK = 4096
 LEADING = 16
 
 
@@ -139,8 +139,8 @@ def _search(same: DataFrame, ids: np.ndarray, queries: np.ndarray, rotation: np.
         searcher = Searcher(*shared.value, k)
         for batch in batches:
             vectors, names = _matrix(batch["whole"], queries_width), batch["vec_id"].to_numpy()
-            for at in range(0, len(names), 1024):
-                searcher.add(names[at : at + 1024], vectors[at : at + 1024])
+            for at in range(0, len(names), 512):
+                searcher.add(names[at : at + 512], vectors[at : at + 512])
         yield searcher.found()
 
     queries_width = queries.shape[1]

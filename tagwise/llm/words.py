@@ -78,3 +78,16 @@ def hash_bytes(strings: pa.Array) -> np.ndarray:
 
     h = xxhash.xxh3_64_intdigest
     return np.fromiter((h(s) for s in strings.cast(pa.large_binary()).to_pylist()), np.uint64, len(strings))
+
+
+def slices(texts: pa.Array | pa.ChunkedArray, most: int = 8 << 20) -> list[pa.Array]:
+    """Runs of whole texts, each of at most ``most`` bytes unless one text alone is longer."""
+    whole = as_large_strings(texts)
+    ends = np.cumsum(pc.binary_length(whole).to_numpy(zero_copy_only=False)) if len(whole) else np.zeros(0, np.int64)
+    cuts, at = [], 0
+    while at < len(whole):
+        size_before = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, size_before + most, "right")))
+        cuts.append(whole.slice(at, to - at))
+        at = to
+    return cuts
