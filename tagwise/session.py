@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -48,6 +50,16 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def use_local_shared_dir(spark: SparkSession) -> None:
+    """Let a session on one machine use a temporary folder where no shared one is set.
+
+    Sessions on a cluster are left alone, since their executors could not see it.
+    """
+    unset = not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    if unset and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tagwise-shared-"))
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique sub-folder path under the shared folder (not created)."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

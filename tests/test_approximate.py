@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from conftest import ODD, SF, duck
+from comparing import ODD, SF, duck
 from tagwise.plans import commerce as C
 
 DIRS = pytest.mark.parametrize("d", [SF, ODD], ids=["sf0.01", "odd"])

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import ODD, SF, assert_same
+from comparing import ODD, SF, assert_same
 from tagwise.plans import commerce as C
 
 CASES = [

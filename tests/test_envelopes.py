@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import ODD, SF, rows_of_spark
+from comparing import ODD, SF, rows_of_spark
 from tagwise.plans import profiling as P
 
 

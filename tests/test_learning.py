@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import SF
+from comparing import SF
 from tagwise.functions import rules
 from tagwise.operators import learning
 from tagwise.plans import commerce as C
