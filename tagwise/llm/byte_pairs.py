@@ -71,8 +71,10 @@ def decoded_text(spark: SparkSession, ids: Column | str, definition: str) -> Col
 
     @F.arrow_udf("string")
     def text_of(rows: pa.Array) -> pa.Array:
-        flat, starts = _runs(rows)
-        return pa.array([t.decode() for t in decode(shared.value, flat, starts)], pa.string())
+        texts: list[str] = []
+        for at in range(0, len(rows), 1000):
+            texts += [t.decode() for t in decode(shared.value, *_runs(rows.slice(at, 1000)))]
+        return pa.array(texts, pa.string())
 
     return text_of(ids)
 
@@ -84,14 +86,14 @@ def _runs(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def encoded_documents(documents: DataFrame, definition: str) -> DataFrame:
-    """``doc_id, lang, source`` with the token ids of the text and their number.
+    """``doc_id, lang, source`` with the token ids of the text, their number, and the text decoded from them.
 
     Rows stay as they are otherwise: repeated ones repeat, and an empty table
     gives an empty one.
     """
-    ids = token_ids(documents.sparkSession, "text", definition)
-    found = documents.select("doc_id", "lang", "source", ids.alias("ids"))
-    return found.withColumn("n_tokens", F.size("ids").cast("long"))
+    spark = documents.sparkSession
+    found = documents.select("doc_id", "lang", "source", token_ids(spark, "text", definition).alias("ids"))
+    return found.withColumn("n_tokens", F.size("ids").cast("long")).withColumn("decoded", decoded_text(spark, "ids", definition))
 
 
 def document_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

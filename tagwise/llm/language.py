@@ -210,6 +210,13 @@ def language_of(spark: SparkSession, models: LanguageModels, text: Column | str)
     return predict(text)
 
 
+def in_known_languages(documents: DataFrame) -> DataFrame:
+    """The documents whose text one of the languages labelled in ``lang`` explains; the others go."""
+    found = language_of(documents.sparkSession, train(documents), "text")
+    rows = documents.withColumn("_found", found).where("NOT _found.rejected")
+    return rows.select(documents.columns)
+
+
 def in_held_out_fold(doc_id: Column | str) -> Column:
     """A fifth of all documents, told by the CRC-32 of the id's decimal text, that no model learns from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0

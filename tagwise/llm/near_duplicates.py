@@ -224,6 +224,22 @@ def _still_apart(members: DataFrame, found: DataFrame, sizes: DataFrame, groups:
     return dealt.select(F.xxhash64("value", "i", "o").alias("key"), "value", "node", "component", "side")
 
 
+def one_of_each_group(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The documents without the near-duplicates of one with a smaller ``doc_id``.
+
+    Rows that repeat an id and its text are reduced to one.  Documents without
+    an id are not compared and all stay, and so do those without a word.
+    """
+    found = near_duplicates(documents.where("doc_id IS NOT NULL"), width, threshold)
+    per_id = found.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    rest = documents.join(per_id.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    repeated = per_id.where("kept AND rows > 1").select("doc_id")
+    if repeated.isEmpty():
+        return rest.select(documents.columns)
+    once = rest.join(repeated, "doc_id", "left_anti").select(documents.columns)
+    return once.union(rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(documents.columns))
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of ``documents`` that share four fifths of their word pairs."""
     found = near_duplicates(read_table(spark, tables_dir, "documents"), width=2)
