@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tagwise.llm.words import Words, as_large_strings, split_words, spread
 
-TABLE_WORDS = 400_000
+TABLE_WORDS = 1_000_000
 _RUNS = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
 _PLAIN = re.compile(r"[!-&(-;=-~]+").fullmatch  # visible ASCII but for the apostrophe and "<"
 
