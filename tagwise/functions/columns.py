@@ -103,10 +103,17 @@ def epoch_millis_from_mixed(ts: Column | str, seconds_below: float = rules.EPOCH
 
 
 def epoch_millis_text_to_timestamp(text: Column | str) -> Column:
-    """Event time from epoch-millisecond text; null unless the text is an integer."""
+    """Event time from epoch-millisecond text; null unless it is an integer within the years 1 to 9999."""
     t = col_of(text)
-    ok = t.rlike(r"^-?[0-9]{1,18}\z")
-    return F.when(ok, F.timestamp_millis(t.cast("bigint")))
+    ok = t.rlike(r"^-?[0-9]{1,15}\z") & t.try_cast("bigint").between(-62135596800000, 253402300799999)
+    return F.when(ok, F.timestamp_millis(t.try_cast("bigint")))
+
+
+def whole_json_object(text: Column | str) -> Column:
+    """The text if it is exactly one JSON object in double quotes, else null."""
+    t = col_of(text)
+    one = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    return F.when(one & F.from_json(t, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull(), t)
 
 
 def utc_datetime_text(ts: Column) -> Column:

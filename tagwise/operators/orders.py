@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagwise.functions import rules
-from tagwise.functions.columns import epoch_millis_from_mixed, utc_datetime_text
+from tagwise.functions.columns import epoch_millis_from_mixed, utc_datetime_text, whole_json_object
 
 USER_COLUMNS = ["user_id", "id", "uname", "phone_num", "birthday", "gender", "address", "ts"]
 
@@ -166,7 +166,7 @@ def comment_text(reply) -> F.Column:
     compact JSON text; text that is not a JSON object with that key passes
     through unchanged.
     """
-    keys = F.json_object_keys(reply)
+    keys = F.json_object_keys(whole_json_object(reply))
     has = F.coalesce(F.array_contains(keys, F.lit("user_comment")), F.lit(False))
     value = F.from_json(reply, "user_comment string").getField("user_comment")
     return F.when(has, value).otherwise(reply)

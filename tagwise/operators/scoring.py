@@ -37,7 +37,9 @@ def composite_score(df: DataFrame, weights=None, key: str = "user_id", dim: str
     weights = weights or rules.AGE_SCORE_WEIGHTS
     w = F.coalesce(F.try_element_at(literal_map(weights), F.col(dim)), F.lit(0.0))
     part = F.when(F.col(score).isNotNull(), F.col(score) * w).otherwise(F.lit(0.0))
-    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum(part).alias("score"))
+    # exact decimals, so that the same parts give the same sum in any order
+    total = F.sum(part.cast("decimal(30,15)")).cast("double")
+    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(total.alias("score"))
 
 
 def normalize_score(df: DataFrame, col: str = "score", out: str = "normalized") -> DataFrame:

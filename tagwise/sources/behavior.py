@@ -13,19 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.functions import rules
-from tagwise.functions.columns import epoch_millis_text_to_timestamp
+from tagwise.functions.columns import epoch_millis_text_to_timestamp, whole_json_object
 
 _CORRUPT = "_corrupt_payload"
 PAYLOAD_SCHEMA = ", ".join(f"{k} string" for k in rules.BEHAVIOR_PAYLOAD_KEYS) + f", {_CORRUPT} string"
 
+DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
 DECODED_COLUMNS = ["user_id", "event_type", "category", "brand", "price", "event_ts"]
 
 
 def decode_payload(value: Column) -> list[Column]:
     """user_id, event_type, category, brand, price, event_ts from a payload column."""
-    j = F.from_json(value, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    j = F.from_json(whole_json_object(value), PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
     price_text = j.getField("price")
-    price = price_text.try_cast("double")
+    price = F.when(price_text.rlike(DECIMAL), price_text.try_cast("double"))
     bad = (
         value.isNull()
         | j.isNull()

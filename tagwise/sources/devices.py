@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagwise.functions import rules
+from tagwise.functions.columns import whole_json_object
 
 DEVICE_SCHEMA = ", ".join(f"{k} string" for k in rules.DEVICE_KEYS)
 
@@ -22,7 +23,7 @@ def parse_device_lines(lines: DataFrame, keys=rules.DEVICE_KEYS) -> DataFrame:
     ``lines`` has object_path, line_no and line.  Reasons: ``blank``,
     ``not_a_json_object`` or ``missing_keys:<names>``.
     """
-    found = F.json_object_keys(F.col("line"))
+    found = F.json_object_keys(whole_json_object("line"))
     missing = F.array_except(F.array(*[F.lit(k) for k in keys]), F.coalesce(found, F.array().cast("array<string>")))
     reason = (
         F.when(F.col("line").isNull() | (F.trim(F.col("line")) == ""), F.lit("blank"))
@@ -77,6 +78,7 @@ def read_jsonl_objects(spark: SparkSession, prefix: str) -> DataFrame:
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
+        .option("lineSep", "\n")
         .text(prefix)
         .select(
             F.col("value").alias("line"),

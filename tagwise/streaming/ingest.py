@@ -24,10 +24,10 @@ def _trigger(t):
     return t or {"availableNow": True}
 
 
-def start_behavior_ingest(messages: DataFrame, out_path: str, checkpoint: str, dedupe_delay: str = "1 hour",
+def start_behavior_ingest(messages: DataFrame, out_path: str, checkpoint: str,
                           trigger: dict | None = None):
     """Decoded behavior rows (parse errors kept) appended to a Parquet table."""
-    decoded = with_event_time(decoded_behavior_stream(messages, dedupe_delay))
+    decoded = with_event_time(decoded_behavior_stream(messages))
     cols = ["kafka_partition", "kafka_offset", "user_id", "event_type", "category", "brand", "price", "event_ts",
             "event_time", "kafka_ts"]
     return decoded.select(*cols).writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(
@@ -108,7 +108,7 @@ def start_device_ingest(spark: SparkSession, prefix: str, table_root: str, quara
     are appended to the device table, rejected lines go to the quarantine
     with object path, line number and reason.
     """
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.load(prefix).select(

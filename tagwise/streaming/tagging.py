@@ -218,25 +218,24 @@ def start_monitor_job(stream: DataFrame, kind: str, counts_root: str, checkpoint
 JOB_COLUMNS = ["tagger", "kafka_partition", "position", "user_id", "tags", "version"]
 
 
-def decoded_behavior_stream(messages: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
+def decoded_behavior_stream(messages: DataFrame) -> DataFrame:
     """Decode a behavior message stream once per (partition, offset).
 
-    A redelivered record repeats partition, offset and broker time, so
-    deduplication within a watermark on the broker time keeps its state
-    bounded.
+    A partition may lag by days, so no time limit applies: the keys seen stay in
+    the state store on disk, and a late record is written like any other.
     """
-    m = messages.withWatermark("kafka_ts", dedupe_delay).dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
+    m = messages.dropDuplicates(["kafka_partition", "kafka_offset"])
     return m.select("kafka_partition", "kafka_offset", "kafka_ts", *decode_payload(F.col("msg_value")))
 
 
-def tag_job_stream(messages: DataFrame, profiles: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
+def tag_job_stream(messages: DataFrame, profiles: DataFrame) -> DataFrame:
     """Envelopes of all four taggers over the message and profile streams.
 
     Columns: tagger, kafka_partition, position, user_id, tags, version and
     ``_order`` (broker time in microseconds for behavior rows, the reading's
     seq for profile rows) used to order key-value writes.
     """
-    decoded = decoded_behavior_stream(messages, dedupe_delay)
+    decoded = decoded_behavior_stream(messages)
     decoded = decoded.withColumn("event_time", epoch_millis_text_to_timestamp(F.col("event_ts")))
     beh = decoded.filter(F.col("user_id").isNotNull()).withColumn("seq", F.col("kafka_offset"))
     age_envs = beh.select(
@@ -296,9 +295,9 @@ def fanout_batch(batch: DataFrame, batch_id: int, files_root: str, client_factor
 
 
 def start_tag_job(messages: DataFrame, profiles: DataFrame, files_root: str, checkpoint: str, client_factory=None,
-                  monitor_root: str | None = None, trigger: dict | None = None, dedupe_delay: str = "1 hour"):
+                  monitor_root: str | None = None, trigger: dict | None = None):
     """Run the tag job: both streams, four taggers, fan-out sinks, resumable."""
-    stream = tag_job_stream(messages, profiles, dedupe_delay)
+    stream = tag_job_stream(messages, profiles)
     return (
         stream.writeStream.foreachBatch(
             lambda df, bid: fanout_batch(df, bid, files_root, client_factory, monitor_root)
