@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from tagwise.llm.words import as_large_strings, slices
 from tagwise.session import scratch_tables, write_shared
 from tagwise.sources.tables import read_table
 
-BLOCK_BYTES = 3 << 20
-BUCKET_BYTES = 16 << 20
+BLOCK_BYTES = 3 << 19
+BUCKET_BYTES = 8 << 20
 COVERED, UNDECIDED = 1, 2
 BASE = 0x9E3779B97F4A7C15
 ENTRIES = "bucket long, block long, base int, keys binary, contents binary, docs binary"
@@ -64,7 +65,7 @@ class Passages:
         self.data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
         self.starts, self.ids, self.length = bounds - bounds[0], ids, length
         n, gram = len(self.data), max(1, length * 3 // 8)
-        power, self.inverse = _powers(1 << max(22, n.bit_length()))
+        power, self.inverse = _powers(1 << max(21, n.bit_length()))
         codes = _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes[self.data] * power[:n])])
         opens = np.zeros(n + 1, np.int8)
@@ -76,7 +77,7 @@ class Passages:
             self.first = self.last = self.doc = self.leaders = self.leader_of = np.zeros(0, np.int64)
             self.key = self.content = np.zeros(0, np.uint64)
             return
-        grams = _mix(self.hashes(np.arange(n - gram + 1), gram))
+        grams = _mix((self.sums[gram:] - self.sums[:-gram]) * self.inverse[: n - gram + 1])
         bits = np.uint64(n.bit_length())
         least = grams >> bits << bits | np.arange(len(grams), dtype=np.uint64)
         width, reach = length - gram + 1, 1
@@ -89,7 +90,7 @@ class Passages:
         new = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
         self.first, self.last, anchor = begin[new], begin[np.append(new[1:], len(begin)) - 1], anchor[new]
         self.doc = ids[np.searchsorted(self.starts, self.first, "right") - 1]
-        self.key = grams[anchor] >> np.uint64(16)
+        self.key = _mix(grams[anchor] + np.uint64(BASE)) >> np.uint64(16)  # the least hashes are small; spread them again
         shape = (anchor - self.first) * 4096 + self.last - self.first
         self.content = _mix(self.hashes(self.first, self.last - self.first + length) + _mix(shape.astype(np.uint64)))
         self.leaders, self.leader_of = leaders(self.key, self.content, self.doc)
@@ -158,10 +159,12 @@ def _entries(block: int, buckets: int, key: np.ndarray, content: np.ndarray, doc
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tell each block which of its entries a smaller document has too."""
-    rows = [r for batch in batches for r in batch.to_pylist()]
-    if not rows:
-        return
+    """Tell each block which of its entries a smaller document has too, bucket by bucket."""
+    for _, rows in groupby(_rows(batches), key=lambda r: r["bucket"]):
+        yield _compare_bucket(list(rows))
+
+
+def _compare_bucket(rows: list[dict]) -> pa.RecordBatch:
     sizes = np.array([len(r["contents"]) // 4 for r in rows])
     wide = np.zeros((sizes.sum(), 8), np.uint8)
     wide[:, :6] = np.frombuffer(b"".join(r.pop("keys") for r in rows), np.uint8).reshape(-1, 6)
@@ -185,7 +188,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(places):
             out.append({"block": r["block"], "places": (places + r["base"]).astype(np.uint32).tobytes(), "states": found[at + places].tobytes()})
         at += n
-    yield pa.RecordBatch.from_pylist(out, pa.schema([("block", pa.int64()), ("places", pa.binary()), ("states", pa.binary())]))
+    return pa.RecordBatch.from_pylist(out, pa.schema([("block", pa.int64()), ("places", pa.binary()), ("states", pa.binary())]))
 
 
 def _unpack(data: bytes) -> pa.Table:
@@ -256,7 +259,7 @@ def without_repeats(
                 yield finish(rows, p, np.cumsum(edge[:-1]) > 0)
 
         def compared(entries: DataFrame, name: str) -> DataFrame:
-            found = entries.repartition(buckets, "bucket").mapInArrow(_compare, REPLIES)
+            found = entries.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_compare, REPLIES)
             return keep(found.groupBy("block").agg(F.collect_list(F.struct("places", "states")).alias(name)))
 
         first = compared(blocks.select("block", "data").mapInArrow(runs, ENTRIES), "runs")
