@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,6 @@ from tagwise.sources.tables import read_table
 
 SKETCH = 32
 CHUNK_ROWS = 512
-NOTHING = np.iinfo(np.int64).max  # fills short sketches
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -38,7 +37,11 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def signatures(texts: pa.Array, width: int) -> pa.Array:
-    """Size of each text's set, a hash of it, and its ``SKETCH`` smallest members."""
+    """Size of each text's set, a hash of it, its ``SKETCH`` smallest members and their parities.
+
+    The parities tell for 128 slots whether an odd number of those members falls
+    there, so two sketches differ in about as many slots as members.
+    """
     sizes, digests, sketches = [], [], []
     for found in shingle_sets(texts, width):
         sizes.append(len(found))
@@ -47,92 +50,124 @@ def signatures(texts: pa.Array, width: int) -> pa.Array:
     digest = hash_bytes(pa.array(digests, pa.large_binary())).view(np.int64)
     starts = np.concatenate([[0], np.cumsum([len(s) for s in sketches])]).astype(np.int32)
     flat = np.concatenate(sketches) if sketches else np.zeros(0, np.int64)
+    slot = np.repeat(np.arange(len(sizes)), np.diff(starts)) * 128 + (flat & 127)
+    odd = np.packbits(np.bincount(slot, minlength=128 * len(sizes)).reshape(-1, 128) & 1, axis=1).view(np.int64)
     columns = [pa.array(sizes, pa.int64()), pa.array(digest), pa.ListArray.from_arrays(pa.array(starts), pa.array(flat))]
-    return pa.StructArray.from_arrays(columns, ["n", "digest", "sketch"])
+    columns += [pa.array(np.ascontiguousarray(odd[:, k])) for k in (0, 1)]
+    return pa.StructArray.from_arrays(columns, ["n", "digest", "sketch", "odd_a", "odd_b"])
 
 
 def _whole_sets(texts: pa.Array, width: int) -> pa.Array:
-    return pa.array(list(shingle_sets(texts, width)), pa.list_(pa.int64()))
-
+    sets = list(shingle_sets(texts, width))
+    digest = hash_bytes(pa.array([s.tobytes() for s in sets], pa.large_binary())).view(np.int64)
+    return pa.StructArray.from_arrays([pa.array(digest), pa.array(sets, pa.list_(pa.int64()))], ["digest", "members"])
 
-def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Jaccard similarity of sets from the smallest members of their union; one row is one sketch."""
-    both = np.sort(np.concatenate([a, b], axis=1), axis=1)
-    real = both != NOTHING
-    twice = np.zeros(both.shape, bool)
-    twice[:, 1:] = (both[:, 1:] == both[:, :-1]) & real[:, 1:]
-    rank = np.cumsum(real & ~twice, axis=1)
-    return (twice & (rank <= SKETCH)).sum(axis=1) / np.clip(rank[:, -1], 1, SKETCH)
 
+def likely_pairs(rows: pa.Table, threshold: float) -> pa.RecordBatch:
+    """Pairs within each run of equal ``key`` whose sizes and parities allow for the threshold.
 
-def likely_pairs(rows: pa.Table, threshold: float, across: bool) -> pa.RecordBatch:
-    """Pairs within each run of equal ``key`` that may reach the threshold.
-
-    Without ``across``, each row is paired with the most similar one before it;
-    with it, a row of side 0 with every row of side 1 that is in another component.
+    Each row is paired with the most similar one before it and the most similar
+    one after it.
     """
-    key, node, size = (rows[c].to_numpy() for c in ("key", "node", "n"))
-    lists = rows["sketch"].combine_chunks()
-    starts = lists.offsets.to_numpy()
-    sketch = np.full((len(key), SKETCH), NOTHING)
-    sketch[np.repeat(np.arange(len(key)), np.diff(starts)), np.arange(starts[-1] - starts[0]) - np.repeat(starts[:-1] - starts[0], np.diff(starts))] = lists.flatten().to_numpy()
-    side, component = (rows[c].to_numpy() if across else None for c in ("side", "component"))
-    best, partner, pairs = np.zeros(len(key)), np.full(len(key), -1), []
-    last = np.searchsorted(key, key, "right")
+    key, node, size, odd_a, odd_b = (rows[c].to_numpy() for c in ("key", "node", "n", "odd_a", "odd_b"))
+    odd_a, odd_b = odd_a.view(np.uint64), odd_b.view(np.uint64)  # bits of signed numbers are not counted as they stand
+    least, partner = np.full((2, len(key)), 129), np.full((2, len(key)), -1)
+    row, last = np.arange(len(key)), np.searchsorted(key, key, "right")
     for lag in range(1, len(key)):
-        i = np.flatnonzero(np.arange(len(key)) + lag < last)
+        i = row = row[row + lag < last[row]]
         if not len(i):
             break
         j = i + lag
         fits = np.minimum(size[i], size[j]) >= threshold * np.maximum(size[i], size[j]) - 1e-9
-        if across:
-            fits &= (side[i] != side[j]) & (component[i] != component[j])
         i, j = i[fits], j[fits]
-        near = estimate(sketch[i], sketch[j])
-        # five standard deviations of the estimate, none where the sketches are the whole sets
-        doubt = np.where(np.maximum(size[i], size[j]) > SKETCH, 5 * np.sqrt(threshold * (1 - threshold) / SKETCH), 1e-9)
-        good = near >= threshold - doubt
-        if across:
-            pairs.append((i[good], j[good]))
-        else:
-            good &= near > best[j]
-            best[j[good]], partner[j[good]] = near[good], i[good]
-    if across:
-        i, j = (np.concatenate(x) for x in zip(*pairs, strict=True)) if pairs else (np.zeros(0, int),) * 2
-    else:
-        j = np.flatnonzero(partner >= 0)
-        i = partner[j]
+        apart = np.bitwise_count(odd_a[i] ^ odd_a[j]) + np.bitwise_count(odd_b[i] ^ odd_b[j])
+        # whole sets differ in a known share of their members; of sketches, at most 36 members of 64 do
+        both = size[i] + size[j]
+        near = apart <= np.where(np.maximum(size[i], size[j]) <= SKETCH, (1 - threshold) / (1 + threshold) * both + 1e-9, 30)
+        i, j, apart = i[near], j[near], apart[near]
+        for k, (own, other) in enumerate(((j, i), (i, j))):
+            better = apart < least[k, own]
+            least[k, own[better]], partner[k, own[better]] = apart[better], other[better]
+    k, j = np.nonzero(partner >= 0)
+    i = partner[k, j]
     value = rows["value"].to_numpy()[i]
     return pa.record_batch({"a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j]), "value": value})
 
 
-def _pairs_of(members: DataFrame, threshold: float, across: bool = False) -> DataFrame:
-    """:func:`likely_pairs` over all rows with the same ``key``, at most some hundred each."""
+def links_across(rows: pa.Table, threshold: float) -> pa.RecordBatch:
+    """Links, confirmed on whole sets, between rows of side 1 and rows of side 0 that share a ``key``.
+
+    One link is enough for each row and each other component.
+    """
+    key, node, size, side, component = (rows[c].to_numpy() for c in ("key", "node", "n", "side", "component"))
+    lists = rows["members"].combine_chunks()
+    starts, flat = lists.offsets.to_numpy() - lists.offsets[0].as_py(), lists.flatten().to_numpy()
+    found: list[tuple[int, int]] = []
+    hundredths = round(100 * threshold)
+    begins = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    for begin, end in zip(begins, np.append(begins[1:], len(key)), strict=True):
+        run = np.arange(begin, end)
+        inner = run[side[begin:end] == 0]
+        for x in run[side[begin:end] == 1]:
+            own = flat[starts[x] : starts[x + 1]]
+            fits = (component[inner] != component[x]) & (np.minimum(size[inner], size[x]) >= threshold * np.maximum(size[inner], size[x]) - 1e-9)
+            others = inner[fits]
+            if not len(others):
+                continue
+            members = np.concatenate([flat[starts[y] : starts[y + 1]] for y in others])
+            hit = own[np.minimum(np.searchsorted(own, members), len(own) - 1)] == members
+            shared = np.add.reduceat(hit, np.cumsum(size[others]) - size[others], dtype=np.int64)
+            near = others[100 * shared >= hundredths * (size[others] + len(own) - shared)]
+            found += [(node[x], node[y]) for y in near[np.unique(component[near], return_index=True)[1]]]
+    return pa.record_batch({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def _by_key(members: DataFrame, compare: Callable[[pa.Table, float], pa.RecordBatch], threshold: float, schema: str) -> DataFrame:
+    """Apply ``compare`` to all rows with the same ``key``, at most some hundred each."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
-        for batch in batches:
+        for batch in (part for b in batches for part in (b.slice(at, 2000) for at in range(0, len(b), 2000))):
             rows = pa.Table.from_batches([batch])
             rows = pa.concat_tables([rest, rows]) if rest is not None else rows
             whole = int(np.searchsorted(rows["key"].to_numpy(), rows["key"][-1].as_py()))  # the last key may go on
             if whole:
-                yield likely_pairs(rows.slice(0, whole), threshold, across)
+                yield compare(rows.slice(0, whole), threshold)
             rest = rows.slice(whole)
         if rest is not None and len(rest):
-            yield likely_pairs(rest, threshold, across)
+            yield compare(rest, threshold)
 
-    return members.repartition("key").sortWithinPartitions("key", "node").mapInArrow(scan, "a long, b long, value long")
+    return members.repartition("key").sortWithinPartitions("key", "node").mapInArrow(scan, schema)
+
+
+def _estimated(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """Pairs whose similarity, told by the smallest members of their union, may reach the threshold."""
+    sided = pairs
+    for side in ("a", "b"):
+        sided = sided.join(classes.select(F.col("node").alias(side), F.col("sketch").alias(f"of_{side}"), F.col("n").alias(f"n_{side}")), side)
+    least = F.slice(F.array_sort(F.array_union("of_a", "of_b")), 1, SKETCH)
+    near = F.size(F.array_intersect(least, F.array_intersect("of_a", "of_b"))) / F.size(least)
+    # five standard deviations of the estimate, none where the sketches are the whole sets
+    doubt = F.when(F.greatest("n_a", "n_b") > SKETCH, 5 * (threshold * (1 - threshold) / SKETCH) ** 0.5).otherwise(1e-9)
+    return sided.where(near >= threshold - doubt).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs of whole sets with a Jaccard similarity of ``threshold`` or more."""
-    hundredths = round(100 * threshold)
-    sided = pairs.select("a", "b").distinct()
+    sided = pairs
     for side in ("a", "b"):
         sided = sided.join(sets.select(F.col("node").alias(side), F.col("members").alias(f"of_{side}")), side)
     shared = F.size(F.array_intersect("of_a", "of_b"))
     counted = sided.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("total"))
-    return counted.where(100 * F.col("shared") >= hundredths * (F.col("total") - F.col("shared"))).select("a", "b")
+    return counted.where(100 * F.col("shared") >= round(100 * threshold) * (F.col("total") - F.col("shared"))).select("a", "b")
+
+
+def _sets_of(nodes: DataFrame, documents: DataFrame, classes: DataFrame, width: int) -> DataFrame:
+    """``node, members`` of the given classes, from the text of one document each."""
+    whole = F.arrow_udf(lambda texts: _whole_sets(texts, width), "digest long, members array<long>")
+    wanted = classes.join(nodes, "node", "left_semi").select("node", F.col("first_id").alias("doc_id"))
+    texts = documents.select("doc_id", "text").join(wanted, "doc_id")
+    return texts.select("doc_id", "node", whole("text").alias("s")).where("s.digest = node").dropDuplicates(["doc_id", "node"]).select("node", "s.members")
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -153,26 +188,24 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8
     still apart is compared in full, so a large group of copies costs few pairs.
     """
     spark = documents.sparkSession
-    signature = F.arrow_udf(lambda texts: signatures(texts, width), "n long, digest long, sketch array<long>")
+    signature = F.arrow_udf(lambda texts: signatures(texts, width), "n long, digest long, sketch array<long>, odd_a long, odd_b long")
     with scratch_tables(spark, "near-duplicates") as keep:
         signed = keep(documents.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*"))
-        classes = keep(
-            signed.where("n > 0").groupBy(F.col("digest").alias("node")).agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
-        )
+        one = [F.first(c).alias(c) for c in ("n", "sketch", "odd_a", "odd_b")]
+        classes = keep(signed.where("n > 0").groupBy(F.col("digest").alias("node")).agg(F.min("doc_id").alias("first_id"), *one))
         members = keep(_list_members(classes))
         sizes = keep(members.groupBy("value").agg(F.ceil(F.count("*") / CHUNK_ROWS).alias("chunks")).where("chunks > 1"))
-        listed = members.select("node").distinct()
-        whole = F.arrow_udf(lambda texts: _whole_sets(texts, width), "array<long>")
-        texts = documents.join(classes.join(listed, "node", "left_semi").select("node", F.col("first_id").alias("doc_id")), "doc_id")
-        sets = keep(texts.select("node", whole("text").alias("members")).where(F.size("members") > 0).dropDuplicates(["node"]))
-
         chunked = members.join(sizes, "value", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
         chunk = F.pmod(F.xxhash64("node", "value"), "chunks")
-        found = keep(_pairs_of(_with_sketch(chunked.withColumn("key", F.xxhash64("value", chunk)), classes), threshold))
-        links = keep(_confirmed(found, sets, threshold))
-        groups = connected_components(links)
-        apart = keep(_still_apart(members, found, sizes, groups))
-        more = _confirmed(_pairs_of(_with_sketch(apart, classes), threshold, across=True), sets, threshold)
+        chunked = chunked.withColumn("key", F.xxhash64("value", chunk)).drop("chunks")
+        found = keep(_by_key(chunked, likely_pairs, threshold, "a long, b long, value long"))
+        likely = keep(_estimated(found.select("a", "b").distinct(), classes, threshold))
+        open_ = keep(found.join(likely, ["a", "b"]).select("value").union(sizes.select("value")).distinct())
+        listed = keep(members.join(open_, "value"))
+        sets = keep(_sets_of(listed.select("node").distinct(), documents, classes, width))
+        links = keep(_confirmed(likely, sets, threshold))
+        apart = _still_apart(listed, connected_components(links)).join(sets, "node")
+        more = keep(_by_key(apart, links_across, threshold, "a long, b long"))
         groups = connected_components(links.union(more))
 
         labelled = classes.join(groups, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("component"))
@@ -185,7 +218,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8
 
 
 def _list_members(classes: DataFrame) -> DataFrame:
-    """``value, node`` for the rarest sketch values of each class.
+    """``value, node, n, odd_a, odd_b`` for the rarest sketch values of each class.
 
     Two sets of similarity 0.8 share at least 7 of 16 sketch values but for one
     case in a million.  So a class needs that many values that others have too,
@@ -195,23 +228,18 @@ def _list_members(classes: DataFrame) -> DataFrame:
     shared = postings.groupBy("value").count().where("count > 1")
     least = F.greatest(F.lit(1), F.floor(F.least(F.lit(SKETCH), "n") * 7 / 16)).cast("int")
     values = postings.join(shared, "value").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("values"))
-    rare = values.join(classes.select("node", least.alias("least")), "node").where(F.size("values") >= F.col("least"))
+    rare = values.join(classes.select("node", "n", "odd_a", "odd_b", least.alias("least")), "node").where(F.size("values") >= F.col("least"))
     first = F.expr("slice(values, 1, size(values) - least + 1)")
-    return rare.select("node", F.explode(first).alias("v")).select("v.value", "node")
-
-
-def _with_sketch(members: DataFrame, classes: DataFrame) -> DataFrame:
-    return members.join(classes.select("node", "n", "sketch"), "node")
+    return rare.select("node", "n", "odd_a", "odd_b", F.explode(first).alias("v")).select("v.value", "node", "n", "odd_a", "odd_b")
 
 
-def _still_apart(members: DataFrame, found: DataFrame, sizes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of lists that hold similar sets of several components, dealt so that all those meet.
+def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of lists in which several components are left, dealt so that all those meet.
 
     Members outside the largest component of a list (side 1) are compared with
     all members (side 0), chunk by chunk.
     """
-    open_ = found.select("value").union(sizes.select("value")).distinct()
-    named = members.join(open_, "value").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     counts = named.groupBy("value", "component").count().groupBy("value").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.sum("count").alias("n_all"), F.max("count").alias("n_in"))
     lists = counts.where("n_all > n_in").select(
         "value", "largest", F.ceil(F.col("n_all") / CHUNK_ROWS).alias("chunks"), F.ceil((F.col("n_all") - F.col("n_in")) / CHUNK_ROWS).alias("outer_chunks")
@@ -220,8 +248,9 @@ def _still_apart(members: DataFrame, found: DataFrame, sizes: DataFrame, groups:
     place = F.xxhash64("node", "value")
     inner = rows.withColumn("i", F.pmod(place, "chunks")).withColumn("o", F.explode(F.sequence(F.lit(0), F.col("outer_chunks") - 1))).withColumn("side", F.lit(0))
     outer = rows.where("component != largest").withColumn("i", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).withColumn("o", F.pmod(place, "outer_chunks")).withColumn("side", F.lit(1))
-    dealt = inner.select("value", "node", "component", "side", "i", "o").union(outer.select("value", "node", "component", "side", "i", "o"))
-    return dealt.select(F.xxhash64("value", "i", "o").alias("key"), "value", "node", "component", "side")
+    key = F.xxhash64("value", "i", "o").alias("key")
+    columns = ["node", "n", "component", "side"]
+    return inner.select(key, *columns).union(outer.select(key, *columns))
 
 
 def one_of_each_group(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
