@@ -222,7 +222,7 @@ def without_repeats(
             rows = batch.drop_columns(["_part"])
             for texts in slices(batch["text"], BLOCK_BYTES):
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))) as out:
                     out.write_batch(rows.slice(at, len(texts)))
                 size = int(pc.sum(pc.binary_length(texts)).as_py() or 0)
                 yield pa.record_batch({"block": [(part << 32) + count], "size": [size], "data": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
