@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -91,9 +92,24 @@ def encoded_documents(documents: DataFrame, definition: str) -> DataFrame:
     Rows stay as they are otherwise: repeated ones repeat, and an empty table
     gives an empty one.
     """
-    spark = documents.sparkSession
-    found = documents.select("doc_id", "lang", "source", token_ids(spark, "text", definition).alias("ids"))
-    return found.withColumn("n_tokens", F.size("ids").cast("long")).withColumn("decoded", decoded_text(spark, "ids", definition))
+    shared = documents.sparkSession.sparkContext.broadcast(definition)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = word_table(shared.value, drops_blanks=False)
+        for batch in batches:
+            at = 0
+            for texts in slices(batch["text"], 2 << 20):
+                ids, starts = table.encode(texts)
+                rows = batch.slice(at, len(texts)).drop_columns(["text"])
+                lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids.view(np.int32)))
+                decoded = pa.array([t.decode() for t in decode(shared.value, ids, starts)], pa.string())
+                columns = {"ids": lists, "n_tokens": pa.array(np.diff(starts)), "decoded": decoded}
+                yield pa.record_batch({n: rows[n] for n in rows.schema.names} | columns)
+                at += len(texts)
+
+    rows = documents.select("doc_id", "lang", "source", "text")
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
+    return rows.mapInArrow(encode, f"{kinds}, ids array<int>, n_tokens long, decoded string")
 
 
 def document_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
