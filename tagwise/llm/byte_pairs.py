@@ -98,7 +98,7 @@ def encoded_documents(documents: DataFrame, definition: str) -> DataFrame:
         table = word_table(shared.value, drops_blanks=False)
         for batch in batches:
             at = 0
-            for texts in slices(batch["text"], 2 << 20):
+            for texts in slices(batch["text"], 1 << 20):
                 ids, starts = table.encode(texts)
                 rows = batch.slice(at, len(texts)).drop_columns(["text"])
                 lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids.view(np.int32)))

@@ -204,7 +204,7 @@ def language_of(spark: SparkSession, models: LanguageModels, text: Column | str)
         if not known.names:
             rows = [{"lang_pred": "und", "score": 0.0, "bits": 0.0, "rejected": True}] * len(texts)
             return pa.array(rows, pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("bits", pa.float64()), ("rejected", pa.bool_())]))
-        parts = [known.predict(part) for part in slices(texts)]
+        parts = [known.predict(part) for part in slices(texts, 2 << 20)]
         return pa.concat_arrays(parts) if parts else known.predict(pa.array([], pa.large_string()))
 
     return predict(text)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -57,6 +59,7 @@ class WordTable:
     """
 
     def __init__(self, definition: str, drops_blanks: bool):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks fill the cores already
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -65,12 +68,12 @@ class WordTable:
 
     def _through_library(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32).tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     def _run(self, run: str) -> bytes:
         ids = self.runs.get(run)
         if ids is None:
-            ids = self.runs[run] = np.array([t.id for t in self.tokenizer.model.tokenize(run)], np.uint32).tobytes()
+            ids = self.runs[run] = array("I", [t.id for t in self.tokenizer.model.tokenize(run)]).tobytes()
         return ids
 
     def ids_of(self, words: list[str]) -> list[bytes]:
