@@ -106,6 +106,7 @@ def encoded_documents(documents: DataFrame, definition: str) -> DataFrame:
                 columns = {"ids": lists, "n_tokens": pa.array(np.diff(starts)), "decoded": decoded}
                 yield pa.record_batch({n: rows[n] for n in rows.schema.names} | columns)
                 at += len(texts)
+        table.forget()
 
     rows = documents.select("doc_id", "lang", "source", "text")
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ CHUNK_ROWS = 512
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Sorted distinct hashes of ``width`` following words of each text, in lower case (A-Z)."""
-    for part in slices(texts):
+    for part in slices(texts, 2 << 20):
         words = split_words(part)
         code = hash_bytes(pc.ascii_lower(words.distinct))[words.codes]
         for a, b in zip(words.starts[:-1].tolist(), words.starts[1:].tolist(), strict=True):
@@ -45,9 +46,9 @@ def signatures(texts: pa.Array, width: int) -> pa.Array:
     sizes, digests, sketches = [], [], []
     for found in shingle_sets(texts, width):
         sizes.append(len(found))
-        digests.append(found.tobytes())
-        sketches.append(found[:SKETCH])
-    digest = hash_bytes(pa.array(digests, pa.large_binary())).view(np.int64)
+        digests.append(xxhash.xxh3_64_intdigest(found))
+        sketches.append(found[:SKETCH].copy())  # a view would keep the whole set in memory
+    digest = np.array(digests, np.uint64).view(np.int64)
     starts = np.concatenate([[0], np.cumsum([len(s) for s in sketches])]).astype(np.int32)
     flat = np.concatenate(sketches) if sketches else np.zeros(0, np.int64)
     slot = np.repeat(np.arange(len(sizes)), np.diff(starts)) * 128 + (flat & 127)
@@ -59,7 +60,7 @@ def signatures(texts: pa.Array, width: int) -> pa.Array:
 
 def _whole_sets(texts: pa.Array, width: int) -> pa.Array:
     sets = list(shingle_sets(texts, width))
-    digest = hash_bytes(pa.array([s.tobytes() for s in sets], pa.large_binary())).view(np.int64)
+    digest = np.array([xxhash.xxh3_64_intdigest(s) for s in sets], np.uint64).view(np.int64)
     return pa.StructArray.from_arrays([pa.array(digest), pa.array(sets, pa.list_(pa.int64()))], ["digest", "members"])
 
 

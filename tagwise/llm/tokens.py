@@ -66,6 +66,10 @@ class WordTable:
         self.drops_blanks, self.known, self.runs = drops_blanks, {}, {}
         self.specials = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
 
+    def forget(self) -> None:
+        """Drop all words, so that an idle worker holds no memory for them."""
+        self.known, self.runs = {}, {}
+
     def _through_library(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
@@ -79,7 +83,7 @@ class WordTable:
     def ids_of(self, words: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each word."""
         if len(self.known) + len(self.runs) > TABLE_WORDS:
-            self.known, self.runs = {}, {}
+            self.forget()
         new = [w for w in words if w not in self.known]
         if self.drops_blanks:
             rest = []
