@@ -224,7 +224,7 @@ def envelope_kv_rows(envelopes: DataFrame, prefix: str = rules.KV_KEY_PREFIX) ->
     """(key, field, value, seq) of the last write per field, from raw envelopes.
 
     Each envelope writes its tags and its version; per (key, field) the
-    largest-seq write wins.  The aggregation is partial, so replayed or hot
+    largest-seq write wins; ``seq`` is a number or a struct that orders them.  The aggregation is partial, so replayed or hot
     keys shrink before the shuffle, and the store receives one write per
     field instead of one per envelope.
     """

@@ -9,11 +9,12 @@ tables); the test suite runs them on DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagwise.operators import envelopes as env
 from tagwise.operators import gender as g
 from tagwise.operators import scoring, taggers
-from tagwise.sinks.kv import FileHashStore, read_hash_store, write_hash_rows
+from tagwise.sinks.kv import UPDATE_TIME, FileHashStore, read_hash_store, write_hash_rows
 from tagwise.session import new_work_dir
 from tagwise.sources.tables import read_table
 
@@ -87,12 +88,12 @@ def tag_kv_sync(spark: SparkSession, tables_dir: str, store_dir: str | None = No
     The store receives one write per (hash, field): the per-field last write
     is decided by aggregation before anything is sent.  The default store is
     a folder-backed hash store under the shared folder; pass ``store_dir``
-    to choose the folder.
+    to choose the folder.  The stored write times are not returned.
     """
     rows = env.snapshot_kv_rows(user_tag_snapshot(spark, tables_dir))
     folder = store_dir or new_work_dir(spark, "kv-store")
     write_hash_rows(rows, lambda: FileHashStore(folder))
-    return read_hash_store(spark, folder)
+    return read_hash_store(spark, folder).filter(F.col("field") != UPDATE_TIME)
 
 
 def profile_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ partition; a client is anything with ``hset(key, mapping)`` and ``close()``
 (a Redis client fits).  Rows are grouped by key inside each partition so a
 user's fields go in one call.  Any write error fails the task, and so the
 batch; a retried task rewrites the same fields, which is harmless for
-last-write-wins hashes.
+last-write-wins hashes.  Each call also sets ``update_time``, the time of the
+write in epoch milliseconds, so that readers can tell how fresh a user's tags are.
 
 ``FileHashStore`` is a folder-backed client for development and tests: each
 client appends JSON lines to its own file, and ``read_hash_store`` folds
@@ -16,12 +17,15 @@ from __future__ import annotations
 
 import json
 import os
+import time
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+UPDATE_TIME = "update_time"
+
 
 def write_hash_rows(rows: DataFrame, client_factory: Callable[[], object], batch_keys: int = 500) -> None:
     """Upsert (key, field, value) rows, one client per partition.
@@ -30,6 +34,10 @@ def write_hash_rows(rows: DataFrame, client_factory: Callable[[], object], batch
     fields are sent together; at most ``batch_keys`` keys are buffered.
     """
 
+    def upsert(client, buffered):
+        for key, mapping in buffered:
+            client.hset(key, mapping=mapping | {UPDATE_TIME: str(time.time_ns() // 1_000_000)})
+
     def send(it):
         client = client_factory()
         try:
@@ -40,14 +48,12 @@ def write_hash_rows(rows: DataFrame, client_factory: Callable[[], object], batch
                         buffered.append((key, mapping))
                     key, mapping = r["key"], {}
                     if len(buffered) >= batch_keys:
-                        for k, m in buffered:
-                            client.hset(k, mapping=m)
+                        upsert(client, buffered)
                         buffered = []
                 mapping[r["field"]] = r["value"]
             if key is not None:
                 buffered.append((key, mapping))
-            for k, m in buffered:
-                client.hset(k, mapping=m)
+            upsert(client, buffered)
         finally:
             client.close()
 
@@ -61,12 +67,10 @@ class FileHashStore:
         os.makedirs(folder, exist_ok=True)
         self._path = os.path.join(folder, f"part-{uuid.uuid4().hex}.jsonl")
         self._fh = open(self._path, "a", encoding="utf-8")
-        self._n = 0
 
     def hset(self, key, mapping):
         for field, value in mapping.items():
-            self._n += 1
-            self._fh.write(json.dumps({"key": key, "field": field, "value": value, "n": self._n}, ensure_ascii=False) + "\n")
+            self._fh.write(json.dumps({"key": key, "field": field, "value": value, "at": time.time_ns()}, ensure_ascii=False) + "\n")
 
     def close(self):
         self._fh.close()
@@ -75,10 +79,8 @@ class FileHashStore:
 def read_hash_store(spark: SparkSession, folder: str) -> DataFrame:
     """Contents of a ``FileHashStore`` folder as (key, field, value).
 
-    Files written by one client keep their write order in ``n``; the last
-    write of a field wins, with writes from different files ordered by file
-    name (clients never share a field when fed by ``write_hash_rows``).
+    The last write of a field wins, by the time at which it was made: one batch
+    never writes a field twice, and the next batch starts when it has ended.
     """
-    raw = spark.read.schema("key string, field string, value string, n long").json(folder)
-    order = F.struct(F.col("_metadata.file_name"), F.col("n"))
-    return raw.groupBy("key", "field").agg(F.max_by("value", order).alias("value"))
+    raw = spark.read.schema("key string, field string, value string, at long").json(folder)
+    return raw.groupBy("key", "field").agg(F.max_by("value", "at").alias("value"))

@@ -29,7 +29,7 @@ from tagwise.streaming.common import read_batch_folders, running_max, write_batc
 WATERMARK_DELAY = "5 seconds"
 STATE_COLUMNS = ["f10", "m10", "y10", "n_female", "n_male", "n_family", "n_other", "n_total"]
 GENDER_STATE_SCHEMA = ", ".join(f"{c} long" for c in STATE_COLUMNS)
-GENDER_RUN_SCHEMA = "seq long, part int, user_id string, rf10 long, rm10 long, ry10 long, rn_total long"
+GENDER_RUN_SCHEMA = "seq long, part int, user_id string, rf10 long, rm10 long, ry10 long, rn_total long, _ord long"
 
 
 # --- event time ---------------------------------------------------------------
@@ -108,6 +108,7 @@ def _gender_update(key, pdfs, state):
             "rm10": cums["m10"],
             "ry10": cums["y10"],
             "rn_total": cums["n_total"],
+            "_ord": pdf["_ord"],
         }
     )
 
@@ -119,7 +120,8 @@ def gender_running_stream(behavior: DataFrame, order: str = "seq", part: str | N
     of one user within a batch are applied in (``order``, ``part``, seq)
     order, where ``order`` is ``seq`` or a timestamp column; the label comes
     from the same expressions as the batch job.
-    Output: seq, part, user_id, gender, female, male, family.
+    Output: seq, part, user_id, gender, female, male, family, _ord (the value of
+    ``order``, in microseconds if it is a time).
     """
     b = behavior.filter(F.col("user_id").isNotNull())
     ordering = F.col("seq") if order == "seq" else F.unix_micros(F.col(order))
@@ -133,7 +135,7 @@ def gender_running_stream(behavior: DataFrame, order: str = "seq", part: str | N
     run = staged.groupBy("user_id").applyInPandasWithState(
         _gender_update, GENDER_RUN_SCHEMA, GENDER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    return run.select("seq", "part", "user_id", *g.label_columns("rf10", "rm10", "ry10", "rn_total"))
+    return run.select("seq", "part", "user_id", *g.label_columns("rf10", "rm10", "ry10", "rn_total"), "_ord")
 
 
 def _parts_exprs():
@@ -255,7 +257,7 @@ def tag_job_stream(messages: DataFrame, profiles: DataFrame) -> DataFrame:
         "user_id",
         env.tag_map({"gender": F.col("gender"), "gender_scores": env.gender_scores_json(F.col("female"), F.col("male"), F.col("family"))}).alias("tags"),
         F.lit(rules.TAG_VERSION).alias("version"),
-        F.lit(None).cast("long").alias("_order"),
+        F.col("_ord").alias("_order"),
     )
     prof = profiles.withColumn("event_time", F.timestamp_millis(F.col("update_time"))).withWatermark("event_time", WATERMARK_DELAY)
     prof_envs = env.tag_union(env.body_envelopes(prof), env.zodiac_envelopes(prof)).select(
@@ -286,7 +288,8 @@ def fanout_batch(batch: DataFrame, batch_id: int, files_root: str, client_factor
         write_batch_folder(b.drop("_order").withColumn("emitted_ms", F.lit(emitted)), files_root, batch_id)
         b.drop("_order").show(console_rows, truncate=False)
         if client_factory is not None:
-            kv = b.withColumn("seq", F.coalesce(F.col("_order"), F.col("position")))
+            # positions of different partitions do not compare, so broker time comes first
+            kv = b.withColumn("seq", F.struct("_order", "kafka_partition", "position"))
             write_hash_rows(env.envelope_kv_rows(kv), client_factory)
         if monitor_root is not None:
             write_batch_folder(monitor_counts(b, "tag"), monitor_root, batch_id)
