@@ -68,12 +68,14 @@ def likely_pairs(rows: pa.Table, threshold: float) -> pa.RecordBatch:
     """Pairs within each run of equal ``key`` whose sizes and parities allow for the threshold.
 
     Each row is paired with the most similar one before it and the most similar
-    one after it.
+    one after it.  Rows that have further such pairs are returned too, with no
+    ``b``, so that those pairs can be compared later.
     """
     key, node, size, odd_a, odd_b = (rows[c].to_numpy() for c in ("key", "node", "n", "odd_a", "odd_b"))
     odd_a, odd_b = odd_a.view(np.uint64), odd_b.view(np.uint64)  # bits of signed numbers are not counted as they stand
     least, partner = np.full((2, len(key)), 129), np.full((2, len(key)), -1)
     row, last = np.arange(len(key)), np.searchsorted(key, key, "right")
+    further = np.zeros(len(key), np.int64)
     for lag in range(1, len(key)):
         i = row = row[row + lag < last[row]]
         if not len(i):
@@ -86,13 +88,19 @@ def likely_pairs(rows: pa.Table, threshold: float) -> pa.RecordBatch:
         both = size[i] + size[j]
         near = apart <= np.where(np.maximum(size[i], size[j]) <= SKETCH, (1 - threshold) / (1 + threshold) * both + 1e-9, 30)
         i, j, apart = i[near], j[near], apart[near]
+        further[i] += 1  # no row stands twice on one side
+        further[j] += 1
         for k, (own, other) in enumerate(((j, i), (i, j))):
             better = apart < least[k, own]
             least[k, own[better]], partner[k, own[better]] = apart[better], other[better]
     k, j = np.nonzero(partner >= 0)
     i = partner[k, j]
-    value = rows["value"].to_numpy()[i]
-    return pa.record_batch({"a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j]), "value": value})
+    i, j = np.unique([np.minimum(i, j), np.maximum(i, j)], axis=1)
+    further -= np.bincount(np.concatenate([i, j]), minlength=len(key))
+    rest = np.flatnonzero(further)
+    a, b = np.minimum(node[i], node[j]), np.maximum(node[i], node[j])
+    second = pa.array(np.concatenate([b, node[rest]]), mask=np.arange(len(b) + len(rest)) >= len(b))
+    return pa.record_batch({"a": np.concatenate([a, node[rest]]), "b": second, "value": rows["value"].to_numpy()[np.concatenate([i, rest])]})
 
 
 def links_across(rows: pa.Table, threshold: float) -> pa.RecordBatch:
@@ -185,8 +193,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8
     Documents with equal sets become one class.  Classes meet in the inverted
     lists of their rarest sketch values, as many as are needed for two similar
     sets to share one.  A long list is cut into chunks; each class proposes its
-    most similar predecessor there, which whole sets confirm.  Only what is then
-    still apart is compared in full, so a large group of copies costs few pairs.
+    most similar neighbors there, which whole sets confirm.  Classes with further
+    likely pairs, and all of a long list, are compared in full where they are then
+    still apart, so no pair is left out and a large group of copies costs few pairs.
     """
     spark = documents.sparkSession
     signature = F.arrow_udf(lambda texts: signatures(texts, width), "n long, digest long, sketch array<long>, odd_a long, odd_b long")
@@ -200,10 +209,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8
         chunk = F.pmod(F.xxhash64("node", "value"), "chunks")
         chunked = chunked.withColumn("key", F.xxhash64("value", chunk)).drop("chunks")
         found = keep(_by_key(chunked, likely_pairs, threshold, "a long, b long, value long"))
-        likely = keep(_estimated(found.select("a", "b").distinct(), classes, threshold))
-        open_ = keep(found.join(likely, ["a", "b"]).select("value").union(sizes.select("value")).distinct())
-        listed = keep(members.join(open_, "value"))
-        sets = keep(_sets_of(listed.select("node").distinct(), documents, classes, width))
+        likely = keep(_estimated(found.where("b IS NOT NULL").select("a", "b").distinct(), classes, threshold))
+        further = found.where("b IS NULL").select("value", F.col("a").alias("node")).join(sizes, "value", "left_anti")
+        listed = keep(members.join(further, ["value", "node"], "left_semi").union(members.join(sizes, "value", "left_semi")))
+        needed = listed.select("node").union(likely.select("a")).union(likely.select("b")).distinct()
+        sets = keep(_sets_of(needed, documents, classes, width))
         links = keep(_confirmed(likely, sets, threshold))
         apart = _still_apart(listed, connected_components(links)).join(sets, "node")
         more = keep(_by_key(apart, links_across, threshold, "a long, b long"))

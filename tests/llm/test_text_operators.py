@@ -56,6 +56,22 @@ def test_near_duplicates_equal_all_pairs(documents, empty):
     assert kept.count(0) == 1 and 1 not in kept and 4 in kept
 
 
+def linked_pairs(spark, groups):
+    """Texts of single words, made up for the test: per group one text for each number, with so many words of its own and the shared ones."""
+    rows = []
+    for g, (shared, own) in enumerate(groups):
+        for k, n in enumerate(own):
+            words = [f"g{g}s{w}" for w in range(shared)] + [f"g{g}t{k}w{w}" for w in range(n)]
+            rows.append((1000 * g + k, " ".join(words)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=1)
+    return {(r.component_id, r.doc_id) for r in found.where("NOT kept").collect()}
+
+
+def test_similar_pair_among_texts_of_one_template(spark):
+    # the first two texts share 19 of 23 words; no other two share four fifths
+    assert linked_pairs(spark, [(19, [2, 2] + [3] * 100)] * 12) == {(1000 * g, 1000 * g + 1) for g in range(12)}
+
+
 def test_repeats_equal_a_scan_of_all_windows(documents, empty):
     data = [(t or "").encode() for t in TEXTS]
     first = {}
