@@ -154,10 +154,12 @@ def _estimated(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFr
     sided = pairs
     for side in ("a", "b"):
         sided = sided.join(classes.select(F.col("node").alias(side), F.col("sketch").alias(f"of_{side}"), F.col("n").alias(f"n_{side}")), side)
-    least = F.slice(F.array_sort(F.array_union("of_a", "of_b")), 1, SKETCH)
+    partial = F.greatest("n_a", "n_b") > SKETCH
+    union = F.array_sort(F.array_union("of_a", "of_b"))
+    least = F.when(partial, F.slice(union, 1, SKETCH)).otherwise(union)
     near = F.size(F.array_intersect(least, F.array_intersect("of_a", "of_b"))) / F.size(least)
     # five standard deviations of the estimate, none where the sketches are the whole sets
-    doubt = F.when(F.greatest("n_a", "n_b") > SKETCH, 5 * (threshold * (1 - threshold) / SKETCH) ** 0.5).otherwise(1e-9)
+    doubt = F.when(partial, 5 * (threshold * (1 - threshold) / SKETCH) ** 0.5).otherwise(1e-9)
     return sided.where(near >= threshold - doubt).select("a", "b")
 
 

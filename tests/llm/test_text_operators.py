@@ -72,6 +72,11 @@ def test_similar_pair_among_texts_of_one_template(spark):
     assert linked_pairs(spark, [(19, [2, 2] + [3] * 100)] * 12) == {(1000 * g, 1000 * g + 1) for g in range(12)}
 
 
+def test_short_texts_of_exactly_four_fifths(spark):
+    # 28 of 35 words are shared
+    assert linked_pairs(spark, [(28, [3, 4])] * 30) == {(1000 * g, 1000 * g + 1) for g in range(30)}
+
+
 def test_repeats_equal_a_scan_of_all_windows(documents, empty):
     data = [(t or "").encode() for t in TEXTS]
     first = {}
