@@ -18,8 +18,15 @@ TRAINING_PAGES = 150
 PATH_SLOTS, WORD_SLOTS, HIDDEN = 160, 24, 16
 INPUTS = PATH_SLOTS + WORD_SLOTS + 3
 
+#: Tags that cannot stand in a drawing: where one follows, the drawing was left open and ends.
+_NOT_DRAWN = (
+    r"/?(?:p|div|span|h[1-6]|ul|ol|li|dl|dt|dd|table|tbody|thead|tr|td|th|article|section|main|header|footer|aside|nav|form|button|label|figure"
+    r"|blockquote|pre|code|em|strong|b|i|u|s|small|sub|sup|br|hr|img|body|html)(?=[\s/>])"
+)
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^'\">])*(?:(?<=/)>|>(?:[^<]++|<!--.*?-->|<foreignObject(?=[\s>]).*?</foreignObject\s*>"
+    rf"|<(?!/svg\s*>|{_NOT_DRAWN}))*+(?:</svg\s*>)?)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )

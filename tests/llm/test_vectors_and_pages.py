@@ -49,6 +49,13 @@ def test_unclosed_tags_scripts_and_references():
     assert blocks_of("") == []
 
 
+def test_text_after_icons_stays():
+    icons = ['<svg class="i"/>', '<svg data-t="a>b" />', "<svg-icon></svg-icon>", "<svg><title>no</title><path d='M0'/><text>no</text></svg>", "<svg><foreignObject><p>no</p></foreignObject></svg>", "<svg class=i>"]
+    for icon in icons:
+        page = f"<h1>head</h1>{icon}<p>first</p><p>second</p><svg><path/></svg><p>last</p>"
+        assert [b.text for b in blocks_of(page)] == ["head", "first", "second", "last"], icon
+
+
 def test_main_text_of_unseen_pages(spark):
     rng = random.Random(1)
     texts = [" ".join(rng.choice(["river", "stone", "light", "walked", "under", "green"]) for _ in range(rng.randint(3, 40))) for _ in range(200)]
