@@ -1,9 +1,9 @@
 """Daily category activity and its approximate variants.
 
 The approximate ones use mergeable sketches (HyperLogLog++, GK quantile
-summaries, frequent-items) that aggregate partially on the map side, so a
-day, category or phrase that holds a large share of the rows costs one small
-sketch per partition before the shuffle.
+summaries) that aggregate partially on the map side, so a day or category that
+holds a large share of the rows costs one small sketch per partition before the
+shuffle.  Search phrases are counted exactly, partially on the map side too.
 """
 
 from __future__ import annotations
@@ -52,15 +52,13 @@ def approx_price_quantiles(behavior: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def approx_top_search_keywords(behavior: DataFrame, k: int = 20, tracked: int = 10000) -> DataFrame:
-    """The k most frequent search phrases from a one-pass frequent-items sketch."""
+def approx_top_search_keywords(behavior: DataFrame, k: int = 20) -> DataFrame:
+    """The k most frequent search phrases with their exact counts; of equal counts, the first in order of text."""
     s = behavior.filter(
         (F.col("event_type") == "search") & F.col("search_keywords").isNotNull() & (F.col("search_keywords") != "")
     )
-    top = s.agg(F.expr(f"approx_top_k(search_keywords, {int(k)}, {int(tracked)})").alias("top"))
-    items = top.select(F.posexplode("top").alias("_i", "t")).select(
-        F.col("t.item").alias("phrase"), F.col("t.count").cast("bigint").alias("approx_count")
-    )
+    counts = s.groupBy(F.col("search_keywords").alias("phrase")).agg(F.count("*").alias("approx_count"))
+    items = counts.orderBy(F.desc("approx_count"), F.asc("phrase")).limit(int(k))
     # at most k rows reach this ordering, so one partition is fine
     w = Window.orderBy(F.desc("approx_count"), F.asc("phrase"))
     return items.withColumn("rank", F.row_number().over(w).cast("int"))

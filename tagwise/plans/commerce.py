@@ -179,7 +179,7 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_search_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The twenty most frequent search phrases, from a one-pass sketch."""
+    """The twenty most frequent search phrases and how often each was searched."""
     return activity.approx_top_search_keywords(_t(spark, tables_dir, "user_behavior"))
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from comparing import ODD, SF, duck
+from tagwise.operators.activity import approx_top_search_keywords
 from tagwise.plans import commerce as C
 
 DIRS = pytest.mark.parametrize("d", [SF, ODD], ids=["sf0.01", "odd"])
@@ -81,6 +82,15 @@ def test_approx_top_search_keywords(spark, d):
     assert [r.rank for r in order] == list(range(1, len(got) + 1))
 
 
+def test_top_search_keywords_among_very_many_phrases(spark):
+    # made-up searches: 300,000 phrases searched once, and 20 searched 31 to 50 times
+    rare = spark.range(300_000).selectExpr("concat('rare ', id) AS search_keywords")
+    often = spark.range(20).selectExpr("explode(array_repeat(concat('often ', id), int(31 + id))) AS search_keywords")
+    searches = rare.union(often).selectExpr("'search' AS event_type", "search_keywords")
+    found = [(r.phrase, r.approx_count, r.rank) for r in approx_top_search_keywords(searches).orderBy("rank").collect()]
+    assert found == [(f"often {k}", 31 + k, 20 - k) for k in range(19, -1, -1)]
+
+
 def _exact_cosine_top(d, k=10):
     rows = duck(d).execute("SELECT vec_id, embedding FROM user_vectors WHERE len(embedding) = 32").fetchall()
     rows = [(i, e) for i, e in rows if e is not None and all(x is not None for x in e)]
