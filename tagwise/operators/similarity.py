@@ -1,6 +1,6 @@
 """Vector look-alikes: exact k-nearest by Euclidean distance or cosine
 similarity for a small query set, approximate all-vs-all cosine neighbors
-by random-hyperplane LSH, and category-mix similarity between shoppers.
+by a search of the nearest cells, and category-mix similarity between shoppers.
 
 Exact search joins the (size-checked, broadcast) query vectors to every
 candidate on vector length, scores pairs with built-in array functions and
@@ -11,15 +11,21 @@ into a partial per-partition limit before the shuffle.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwise.session import write_shared
 
 MAX_BROADCAST_QUERIES = 20000
+MAX_CELLS = 4096
+SAMPLED_QUERIES = 256
+#: Rows of a cell, and of the cells it searches, that one task compares.
+CELL_ROWS, PROBED_ROWS = 20_000, 100_000
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -104,60 +110,117 @@ def exact_neighbors(
     return out, rej
 
 
-def _signature_udf(planes: np.ndarray, bands: int, bits: int):
-    """Pandas UDF: band codes (array<bigint>) of each vector's hyperplane signs."""
-    weights = (1 << np.arange(bits, dtype=np.int64))
-
-    @F.pandas_udf("array<bigint>")
-    def signature(emb: pd.Series) -> pd.Series:
-        x = np.stack(emb.to_numpy()).astype(np.float64)
-        s = (x @ planes.T > 0).reshape(len(x), bands, bits).astype(np.int64)
-        codes = (s * weights).sum(axis=2)
-        return pd.Series(list(codes))
-
-    return signature
+def _units(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The vectors, all of one length, scaled to norm 1."""
+    if isinstance(embeddings, pa.ChunkedArray):
+        embeddings = embeddings.combine_chunks()
+    x = embeddings.flatten().to_numpy(zero_copy_only=False).reshape(len(embeddings), -1)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def _best(ids: np.ndarray, x: np.ndarray, others: np.ndarray, y: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row of ``x``, row of ``y`` and cosine of the k most similar others of each row."""
+    rows, columns, cosines = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0)]
+    step = max(1, 4_000_000 // max(1, len(y)))
+    for at in range(0, len(x) if len(y) else 0, step):
+        cosine = x[at : at + step] @ y.T
+        cosine[ids[at : at + step, None] == others] = -np.inf
+        top = np.argpartition(-cosine, min(k, len(y)) - 1, axis=1)[:, :k]
+        found = np.take_along_axis(cosine, top, 1)
+        row, place = np.nonzero(found > -np.inf)
+        rows.append(at + row)
+        columns.append(top[row, place])
+        cosines.append(found[row, place])
+    return np.concatenate(rows), np.concatenate(columns), np.concatenate(cosines)
+
+
+def _probe_order(centers: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """All cells for each of ``cells``, itself first, then by the cosine of their centers."""
+    cosine = centers[cells] @ centers.T
+    cosine[np.arange(len(cells)), cells] = np.inf
+    return np.argsort(-cosine, axis=1, kind="stable").astype(np.int32)
+
+
+def _probes_for(placed: DataFrame, centers: np.ndarray, k: int, recall: float) -> int:
+    """How many cells to search so that ``recall`` of the true neighbors of sampled vectors lie there."""
+    sample = placed.orderBy(F.xxhash64("rep", F.lit(1)), "rep").limit(SAMPLED_QUERIES).select("rep", "embedding", "cell").toArrow()
+    ids, x = sample["rep"].to_numpy(), _units(sample["embedding"])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            row, other, cosine = _best(ids, x, b["rep"].to_numpy(), _units(b["embedding"]), k)
+            yield pa.record_batch({"query_vec_id": row, "neighbor_vec_id": b["rep"].to_numpy()[other], "cell": b["cell"].to_numpy()[other], "similarity": cosine})
+
+    near = placed.select("rep", "embedding", "cell").mapInArrow(scan, "query_vec_id long, neighbor_vec_id long, cell int, similarity double")
+    found = _top_k(near, "similarity", k, descending=True).select("query_vec_id", "cell").toArrow()
+    if not len(found):
+        return 1
+    place = np.argsort(_probe_order(centers, sample["cell"].to_numpy()), axis=1)
+    places = np.sort(place[found["query_vec_id"].to_numpy(), found["cell"].to_numpy()])
+    return int(places[math.ceil(recall * len(places)) - 1]) + 1
+
+
+def _near_groups(groups: DataFrame, k: int, recall: float) -> DataFrame:
+    """``query_vec_id, neighbor_vec_id, similarity, rank`` between groups, by a search of the nearest cells."""
+    spark = groups.sparkSession
+    most = min(MAX_CELLS, math.isqrt(groups.count()) + 1)
+    drawn = groups.orderBy(F.xxhash64("rep"), "rep").limit(most).select("embedding").toArrow()
+    centers = _units(drawn["embedding"]) if len(drawn) else np.zeros((1, 1))
+
+    @F.arrow_udf("int")
+    def cell_of(embeddings: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0, int), *(np.argmax(_units(embeddings.slice(at, 1000)) @ centers.T, axis=1) for at in range(0, len(embeddings), 1000))]), pa.int32())
+
+    # the sample, the sizes and both sides of the search read the cells found once
+    placed = write_shared(groups.select("rep", "embedding", cell_of("embedding").alias("cell")), "vector-cells")
+    probes = _probes_for(placed, centers, k, recall)
+    size = np.zeros(len(centers), np.int64)
+    for cell, n in placed.groupBy("cell").count().collect():
+        size[cell] = n
+    probed = np.concatenate([_probe_order(centers, np.arange(at, min(at + 256, len(centers))))[:, :probes] for at in range(0, len(centers), 256)])
+    parts = pd.DataFrame({"asker": np.arange(len(centers)), "asked_parts": -(-size // CELL_ROWS), "stored_parts": -(-size[probed].sum(axis=1) // PROBED_ROWS)})
+    parts = parts[parts["asked_parts"] > 0]
+    cells = pd.DataFrame({"asker": np.repeat(np.arange(len(centers)), probed.shape[1]), "cell": probed.ravel()}).merge(parts, on="asker")
+    if cells.empty:
+        return spark.createDataFrame([], "query_vec_id long, neighbor_vec_id long, similarity double, rank int")
+
+    asker, place = F.col("asker").cast("int").alias("asker"), F.xxhash64("rep")  # both sides are dealt by equal types
+    row = [F.col(c).alias(c) for c in ("rep", "embedding")]  # new columns, so that the two sides can be told apart
+    stored = placed.join(F.broadcast(spark.createDataFrame(cells)), "cell").select(
+        asker, F.pmod(place, "stored_parts").alias("s"), F.explode(F.sequence(F.lit(0), F.col("asked_parts") - 1)).alias("a"), *row
+    )
+    asked = placed.withColumnRenamed("cell", "asker").join(F.broadcast(spark.createDataFrame(parts)), "asker").select(
+        asker, F.explode(F.sequence(F.lit(0), F.col("stored_parts") - 1)).alias("s"), F.pmod(place, "asked_parts").alias("a"), *row
+    )
 
+    def search(own: pa.Table, others: pa.Table) -> pa.Table:
+        ids, other_ids = own["rep"].to_numpy(), others["rep"].to_numpy()
+        if not len(ids) or not len(other_ids):
+            return pa.table({"query_vec_id": pa.array([], pa.int64()), "neighbor_vec_id": pa.array([], pa.int64()), "similarity": pa.array([], pa.float64())})
+        row, other, cosine = _best(ids, _units(own["embedding"]), other_ids, _units(others["embedding"]), k)
+        return pa.table({"query_vec_id": ids[row], "neighbor_vec_id": other_ids[other], "similarity": cosine})
 
-def lsh_parameters(n: int, design_similarity: float = 0.7, pair_recall: float = 0.99) -> tuple[int, int]:
-    """(bits per band, bands) for ``n`` vectors.
+    key = ["asker", "s", "a"]
+    pairs = asked.groupBy(*key).cogroup(stored.groupBy(*key)).applyInArrow(search, "query_vec_id long, neighbor_vec_id long, similarity double")
+    return _top_k(pairs, "similarity", k, descending=True)
 
-    Bits grow with log2(n) so that a band bucket holds about n / 2**bits
-    unrelated vectors (a few dozen); bands are then the fewest that find a
-    pair of cosine ``design_similarity`` with probability ``pair_recall``.
-    A random hyperplane separates two vectors at angle t with probability
-    t / pi, so a band of b bits matches with probability (1 - t/pi)**b.
-    """
-    bits = max(4, int(math.log2(max(n, 2))) - 4)
-    p = 1.0 - math.acos(design_similarity) / math.pi
-    bands = math.ceil(math.log(1.0 - pair_recall) / math.log(1.0 - p ** bits))
-    return bits, max(1, bands)
 
-
-def approx_cosine_neighbors(
-    vectors: DataFrame,
-    k: int = 10,
-    dim: int = 32,
-    bands: int | None = None,
-    bits: int | None = None,
-    seed: int = 7,
-    design_similarity: float = 0.7,
-) -> DataFrame:
+def approx_cosine_neighbors(vectors: DataFrame, k: int = 10, dim: int = 32, recall: float = 0.96) -> DataFrame:
     """Approximate k most similar vectors for every vector, by cosine.
 
-    Copies (vectors with equal embeddings) are hashed once: each distinct
+    Copies (vectors with equal embeddings) are searched once: each distinct
     embedding is one group carrying its smallest id and its k + 1 smallest
     ids, found with a per-group row limit that Spark applies on the map side,
     so a group of copies holding a large share of all vectors costs no
-    pairs.  Random-hyperplane signatures of the groups are cut into
-    ``bands`` codes of ``bits`` bits; groups sharing any band code become
-    candidate pairs (an equi-join on (band, code), so the work grows with
-    bucket sizes rather than with all pairs), scored exactly, and each group
+    pairs.  Groups are dealt to cells around centers drawn from the groups
+    themselves, so crowded regions get more cells.  Each cell searches the
+    cells nearest to it; how many follows from the exact neighbors of a
+    sample, so that ``recall`` of them are found at any size.  Each group
     keeps its k best neighbor groups.  A vector's k nearest then lie among
     its own copies and the k smallest ids of those groups, at most k * k + k
-    + 1 candidates per vector.  Unless given, ``bits`` and ``bands`` follow
-    from the number of groups (``lsh_parameters``).  Zero vectors have
-    similarity 0.0 with everything, so their neighbors are simply the k
-    smallest other ids, found exactly without hashing.
+    + 1 candidates per vector.  Zero vectors have similarity 0.0 with
+    everything, so their neighbors are simply the k smallest other ids, found
+    exactly without a search.
     """
     v = vectors.filter(F.col("embedding").isNotNull() & (F.size("embedding") == dim)).select(
         "vec_id", "embedding", norm(F.col("embedding")).alias("vnorm")
@@ -170,28 +233,9 @@ def approx_cosine_neighbors(
         .groupBy("embedding")
         .agg(F.min("vec_id").alias("rep"), F.sort_array(F.collect_list("vec_id")).alias("ids"), F.first("vnorm").alias("vnorm"))
     )
-    # groups feed the signatures, scoring and expansion: write them once
+    # groups feed the search and the expansion: write them once
     groups = write_shared(groups, "vector-groups")
-    if bands is None or bits is None:
-        auto_bits, auto_bands = lsh_parameters(groups.count(), design_similarity)
-        bits, bands = bits or auto_bits, bands or auto_bands
-    planes = np.random.default_rng(seed).standard_normal((bands * bits, dim))
-    sig = _signature_udf(planes, bands, bits)
-    # both sides of the band join read the signatures computed once
-    signed = write_shared(groups.select("rep", sig(F.col("embedding")).alias("sig")), "vector-signatures")
-    codes = signed.select("rep", F.posexplode("sig").alias("band", "code"))
-    a = codes.select(F.col("rep").alias("query_vec_id"), "band", "code")
-    b = codes.select(F.col("rep").alias("neighbor_vec_id"), "band", "code")
-    cand = a.join(b, ["band", "code"]).filter(F.col("query_vec_id") != F.col("neighbor_vec_id")).select(
-        "query_vec_id", "neighbor_vec_id"
-    ).distinct()
-    qv = groups.select(F.col("rep").alias("query_vec_id"), F.col("embedding").alias("q_emb"), F.col("vnorm").alias("q_norm"))
-    cv = groups.select(F.col("rep").alias("neighbor_vec_id"), F.col("embedding").alias("c_emb"), F.col("vnorm").alias("c_norm"))
-    scored = cand.join(qv, "query_vec_id").join(cv, "neighbor_vec_id").select(
-        "query_vec_id", "neighbor_vec_id",
-        (dot(F.col("q_emb"), F.col("c_emb")) / (F.col("q_norm") * F.col("c_norm"))).alias("similarity"),
-    )
-    near_groups = _top_k(scored, "similarity", k, descending=True)
+    near_groups = _near_groups(groups, k, recall)
 
     # candidates per group: the k smallest ids of each near group, and its own copies
     ids = groups.select(F.col("rep").alias("neighbor_vec_id"), "ids")

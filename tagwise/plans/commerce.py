@@ -218,7 +218,7 @@ def vector_rejects(spark: SparkSession, tables_dir: str, dim: int = 32) -> DataF
 
 
 def approx_user_neighbors(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Approximate k most similar vectors for every vector (LSH)."""
+    """Approximate k most similar vectors for every vector."""
     return similarity.approx_cosine_neighbors(_t(spark, tables_dir, "user_vectors"), k=k)
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from comparing import ODD, SF, duck
 from tagwise.operators.activity import approx_top_search_keywords
+from tagwise.operators.similarity import approx_cosine_neighbors
 from tagwise.plans import commerce as C
 
 DIRS = pytest.mark.parametrize("d", [SF, ODD], ids=["sf0.01", "odd"])
@@ -154,6 +155,18 @@ def test_device_bounded_sample(spark, d):
         assert 5 <= len(got) <= min(40, len(pool))
 
 
+def test_approx_neighbors_of_unclustered_vectors(spark):
+    # made-up vectors without any groups
+    x = np.random.default_rng(5).normal(size=(6000, 32))
+    df = spark.createDataFrame([(k, e) for k, e in enumerate(x.tolist())], "vec_id bigint, embedding array<double>")
+    found = approx_cosine_neighbors(df, k=10).toPandas()
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    cosine = x @ x.T
+    np.fill_diagonal(cosine, -2)
+    want = {(q, n) for q, row in enumerate(np.argsort(-cosine, axis=1)[:, :10].tolist()) for n in row}
+    assert len(want & set(zip(found["query_vec_id"], found["neighbor_vec_id"], strict=True))) >= 0.9 * len(want)
+
+
 def test_approx_neighbors_with_a_large_group_of_copies(spark):
     # made-up vectors: 300 copies of one vector, 50 close to it, 150 random, plus odd rows
     rng = np.random.default_rng(11)
@@ -163,7 +176,6 @@ def test_approx_neighbors_with_a_large_group_of_copies(spark):
     rows += [(350 + i, [float(x) for x in rng.normal(0, 1, 32)]) for i in range(150)]
     rows += [(900, [0.0] * 32), (901, None), (902, [1.0] * 31)]
     df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
-    from tagwise.operators.similarity import approx_cosine_neighbors
 
     got = {}
     for r in approx_cosine_neighbors(df, k=10).collect():

@@ -1,5 +1,5 @@
 """Chunked running totals equal a plain in-order prefix sum, also for a hot
-key spread over many chunks; LSH sizing follows its stated rule.
+key spread over many chunks.
 
 The rows are made up for the test."""
 
@@ -9,7 +9,6 @@ import random
 import pytest
 
 from tagwise.operators.running import chunk_width_for, running_totals
-from tagwise.operators.similarity import lsh_parameters
 
 
 @pytest.mark.parametrize("width", [1, 7, 1000])
@@ -34,12 +33,3 @@ def test_chunk_width_is_the_square_root_of_the_range(spark):
     assert chunk_width_for(df, "o", minimum=1) == math.isqrt(10**12) + 1
     assert chunk_width_for(df.limit(0), "o") == 1 << 16
     assert chunk_width_for(spark.createDataFrame([(5,), (9,)], "o bigint"), "o") == 1 << 16
-
-
-@pytest.mark.parametrize("n", [2, 195, 2000, 10**6, 10**9])
-def test_lsh_parameters_reach_the_design_recall(n):
-    bits, bands = lsh_parameters(n, 0.7, 0.99)
-    assert bits >= 4 and bands >= 1
-    p = (1 - math.acos(0.7) / math.pi) ** bits
-    assert 1 - (1 - p) ** bands >= 0.99
-    assert 1 - (1 - p) ** (bands - 1) < 0.99 or bands == 1
