@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -20,16 +21,23 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tagwise.llm.byte_pairs import TOKENIZER_FILE, pieces_of, tokenizer_definition
-from tagwise.llm.tokens import TABLE_WORDS, WordTable
+from tagwise.llm.tokens import TABLE_WORDS
 from tagwise.llm.words import Words, slices, spread, sums
 from tagwise.session import write_shared
 from tagwise.sources.tables import read_table
 
 PIECE_FILE = "piece_bpe_32k.model"
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 BLANK = "▁"  # how the piece model writes a space
+_PLAIN = re.compile(r" [!-&(-~]+").fullmatch  # one blank, then visible ASCII but for the apostrophe
+_RUNS = re.compile(r" ?[A-Za-z]+| ?[0-9]+| ?[^ A-Za-z0-9]+").findall
+# first bytes of characters that are surely not white space
+_OPENS_WORD = np.zeros(256, bool)
+_OPENS_WORD[0x21:0x7F] = _OPENS_WORD[0xC3:0xF5] = True
+_OPENS_WORD[0xE1:0xE4] = False
 _SECOND = np.uint32(1 << 31)  # marks ids of the second tokenizer inside a window
 
 
@@ -45,57 +53,91 @@ def led_words(texts: pa.Array) -> Words:
     own = np.ones(len(led), bool)
     own[starts[:-1]] = False
     led[own] = data
-    printed = (led > 0x20) & (led < 0x7F)
     cut = np.zeros(len(led) + 1, bool)
-    cut[1 : len(led) - 1] = (led[1:-1] == 0x20) & printed[2:] & printed[:-2]
+    cut[1 : len(led) - 1] = (led[1:-1] == 0x20) & _OPENS_WORD[led[2:]] & (led[:-2] != 0x20)
     cut[starts] = True
     at = np.flatnonzero(cut)
     parts = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(led)).dictionary_encode()
     return Words(parts.dictionary, parts.indices.to_numpy(), np.searchsorted(at, starts))
 
 
+def _joined(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All parts one after the other, and where each begins (and the last ends)."""
+    return np.frombuffer(b"".join(parts), np.uint8), np.concatenate([[0], np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))])
+
+
 class Aligner:
     """Two tokenizers with the words and windows that they have seen."""
 
     def __init__(self, definition: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        self.first = WordTable(definition, drops_blanks=False)
-        self.first.tokenizer.encode_special_tokens = True
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks fill the cores already
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = True
         self.second = SentencePieceProcessor(model_proto=model)
-        data, at = pieces_of(definition)
-        raw = data.tobytes()
         names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         if any(re.search(f"[^{BLANK}]{BLANK}", n) for n in names):
             raise ValueError("the piece model joins words across a blank")
-        self.bytes = [
-            [raw[a:b] for a, b in zip(at[:-1], at[1:], strict=True)],
-            [bytes([int(n[3:5], 16)]) if self.second.is_byte(i) else n.replace(BLANK, " ").encode() for i, n in enumerate(names)],
-        ]
-        self.sizes = [np.array([len(p) for p in pieces]) for pieces in self.bytes]
-        self.opens = [np.array([p.startswith(b" ") for p in pieces]) for pieces in self.bytes]
+        spelled = [bytes([int(n[3:5], 16)]) if self.second.is_byte(i) else n.replace(BLANK, " ").encode() for i, n in enumerate(names)]
+        self.pieces = [pieces_of(definition), _joined(spelled)]
+        self.sizes = [np.diff(at) for _, at in self.pieces]
+        self.opens = [data[np.minimum(at[:-1], len(data) - 1)] == 0x20 for data, at in self.pieces]
         # "17," "17|" and "17;" for every id
-        texts = [f"{i}{end}".encode() for end in ",|;" for i in range(max(map(len, self.bytes)))]
-        self.numbers = np.frombuffer(b"".join(texts), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+        texts = [f"{i}{end}".encode() for end in ",|;" for i in range(max(map(len, self.sizes)))]
+        self.numbers = _joined(texts)
         self.forget()
 
     def forget(self) -> None:
         """Drop all words and windows, so that an idle worker holds no memory for them."""
-        self.first.forget()
+        self.runs: dict[str, bytes] = {}
         self.words: dict[str, tuple[bytes, bytes, bool]] = {}
         self.windows: dict[bytes, tuple[bytes, bytes]] = {}
 
+    def _first_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word under the byte-level tokenizer, which reads letters, digits and signs apart."""
+        runs, tokenize, found, rest = self.runs, self.tokenizer.model.tokenize, [b""] * len(words), []
+        for k, w in enumerate(words):
+            if not _PLAIN(w):
+                rest.append(k)
+                continue
+            ids = []
+            for run in _RUNS(w):
+                known = runs.get(run)
+                if known is None:
+                    known = runs[run] = array("I", [t.id for t in tokenize(run.replace(" ", "\u0120"))]).tobytes()
+                ids.append(known)
+            found[k] = b"".join(ids)
+        for k, e in zip(rest, self.tokenizer.encode_batch_fast([words[k] for k in rest], add_special_tokens=False), strict=True):
+            found[k] = array("I", e.ids).tobytes()
+        return found
+
+    def _misspelled(self, k: int, words: list[str], ids: list[bytes]) -> np.ndarray:
+        """Which words differ from the bytes of their pieces."""
+        want = [w.encode() for w in words]
+        at = [np.concatenate([[0], np.cumsum(np.fromiter(map(len, x), np.int64, len(x)))]) for x in (want, ids)]
+        data, piece_at = spread(*self.pieces[k], np.frombuffer(b"".join(ids), np.uint32))
+        ends = piece_at[at[1] // 4]
+        wrong = np.diff(ends) != np.diff(at[0])
+        if not wrong.any():
+            apart = np.flatnonzero(data != np.frombuffer(b"".join(want), np.uint8))
+            wrong[np.searchsorted(ends, apart, "right") - 1] = True
+            return wrong
+        raw = data.tobytes()
+        return np.array([raw[a:b] != w for a, b, w in zip(ends[:-1], ends[1:], want, strict=True)])
+
     def _encode(self, words: list[str]) -> list[tuple[bytes, bytes, bool]]:
-        """Ids of each word under both tokenizers, and whether both sets of pieces spell the word."""
-        if len(self.words) > TABLE_WORDS // 2:
-            self.words = {}
+        """Ids of each word under both tokenizers, and whether one of them spells it otherwise."""
+        if len(self.words) + len(self.runs) > TABLE_WORDS:
+            self.words, self.runs = {}, {}
         new = [w for w in words if w not in self.words]
-        spelled = [self.bytes[0].__getitem__, self.bytes[1].__getitem__]
-        others = self.second.encode([w[1:] for w in new], num_threads=1) if new else []
-        for w, a, b in zip(new, self.first.ids_of(new), others, strict=True):
-            raw = w.encode()
-            right = b"".join(map(spelled[0], np.frombuffer(a, np.uint32).tolist())) == raw == b"".join(map(spelled[1], b))
-            self.words[w] = a, np.array(b, np.uint32).tobytes(), right
+        if new:
+            first = self._first_ids(new)
+            second = [array("I", ids).tobytes() for ids in self.second.encode([w[1:] for w in new], num_threads=1)]
+            wrong = self._misspelled(0, new, first) | self._misspelled(1, new, second)
+            self.words.update(zip(new, zip(first, second, wrong.tolist(), strict=True), strict=True))
         return [self.words[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
@@ -105,16 +147,15 @@ class Aligner:
         """
         words = led_words(texts)
         known = self._encode(words.distinct.to_pylist())
-        wrong = np.array([not k[2] for k in known])
+        wrong = np.array([k[2] for k in known])
         usable = pc.binary_length(texts).to_numpy() > 0
         usable &= sums(wrong[words.codes].astype(int), words.starts) == 0
         codes = words.codes[np.repeat(usable, np.diff(words.starts))]
         starts = np.concatenate([[0], np.cumsum(np.diff(words.starts) * usable)])
         ids, bounds = [], []
         for k in (0, 1):
-            parts = [x[k] for x in known]
-            at = np.concatenate([[0], np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)) // 4)])
-            flat, word_starts = spread(np.frombuffer(b"".join(parts), np.uint32), at, codes)
+            data, at = _joined([x[k] for x in known])
+            flat, word_starts = spread(data.view(np.uint32), at // 4, codes)
             ids.append(flat)
             bounds.append(word_starts[starts])
         return ids, bounds, usable
@@ -186,9 +227,10 @@ class Aligner:
         window_starts = np.searchsorted(cuts[0], bounds[0])
 
         shown, pairs = [k[0] for k in known], [k[1] for k in known]
-        text, at = spread(np.frombuffer(b"".join(shown), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in shown])]).astype(np.int64), codes)
-        listed, place = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
-        link, link_at = spread(place, np.concatenate([[0], np.cumsum([len(p) // 8 for p in pairs])]).astype(np.int64), codes)
+        text, at = spread(*_joined(shown), codes)
+        pair_data, pair_at = _joined(pairs)
+        listed, place = np.unique(pair_data.view(np.int64), return_inverse=True)
+        link, link_at = spread(place, pair_at // 8, codes)
         link_starts, text_starts = link_at[window_starts], at[window_starts]
         document = np.repeat(np.arange(len(texts)), np.diff(link_starts))
         held, times = np.unique(document * max(len(listed), 1) + link, return_counts=True)
