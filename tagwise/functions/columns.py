@@ -109,11 +109,39 @@ def epoch_millis_text_to_timestamp(text: Column | str) -> Column:
     return F.when(ok, F.timestamp_millis(t.try_cast("bigint")))
 
 
+def is_one_json_value(text: Column | str) -> Column:
+    """Whether the text is a single JSON value, with nothing but white space around it."""
+    # a stray bracket or comma would change the number of elements
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), col_of(text), F.lit(",0]"))) == 2, F.lit(False))
+
+
 def whole_json_object(text: Column | str) -> Column:
     """The text if it is exactly one JSON object in double quotes, else null."""
     t = col_of(text)
-    one = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
-    return F.when(one & F.from_json(t, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull(), t)
+    return F.when(is_one_json_value(t) & F.from_json(t, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull(), t)
+
+
+# anything up to a number that stands outside of strings, and the number
+_BARE_NUMBER = r'(?s)\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def json_number_texts(text: Column | str, names: list[str]) -> dict[str, Column]:
+    """For the named values of a valid JSON object: a number as it is written, null for anything else.
+
+    The JSON reader rewrites numbers with a point or an exponent (``1.10`` to
+    ``1.1``), so each number is first put in an array of one string.
+    """
+    t = col_of(text)
+    schema = ", ".join(f"`{n}` string" for n in names)
+    wrapped = F.from_json(F.regexp_replace(t, _BARE_NUMBER, r'$1["$2"]'), schema)
+    plain = F.from_json(t, schema)
+
+    def number(name: str) -> Column:
+        found = F.regexp_extract(wrapped.getField(name), r'^\["(-?[0-9][0-9.eE+-]*)"\]\z', 1)
+        return F.when(~plain.getField(name).startswith("["), F.nullif(found, F.lit("")))
+
+    # whole numbers are never rewritten
+    return {n: F.when(t.rlike("[0-9][.eE]"), number(n)) for n in names}
 
 
 def utc_datetime_text(ts: Column) -> Column:

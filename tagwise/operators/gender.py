@@ -62,8 +62,8 @@ def behavior_affinity(behavior: DataFrame, r: GenderRules = DEFAULT_RULES) -> Da
     )
 
 
-def _score_parts(behavior: DataFrame, r: GenderRules) -> DataFrame:
-    """Per event integer contributions: tenths per class and counted flags."""
+def score_parts(r: GenderRules = DEFAULT_RULES) -> list[Column]:
+    """An event's share in its user's statistics: tenths per class and counted flags, as whole numbers."""
     aff = affinity_expr(F.col("category"), F.col("event_type"), r)
     w = weight_tenths_expr(F.col("event_type"), r)
 
@@ -73,9 +73,7 @@ def _score_parts(behavior: DataFrame, r: GenderRules) -> DataFrame:
     def flag(cls):
         return F.when(aff == cls, 1).otherwise(0).cast("bigint")
 
-    return behavior.select(
-        "seq",
-        "user_id",
+    return [
         tenths("female").alias("f10"),
         tenths("male").alias("m10"),
         tenths("family").alias("y10"),
@@ -84,7 +82,7 @@ def _score_parts(behavior: DataFrame, r: GenderRules) -> DataFrame:
         flag("family").alias("n_family"),
         flag("other").alias("n_other"),
         F.when(aff.isNotNull(), 1).otherwise(0).cast("bigint").alias("n_total"),
-    )
+    ]
 
 
 def gender_stats_tenths(behavior: DataFrame, r: GenderRules = DEFAULT_RULES, extra_aggs=()) -> DataFrame:
@@ -202,7 +200,7 @@ def gender_tag_history(
     The running sums are computed per (user, chunk of ``order``), so a hot
     user is spread over many tasks.
     """
-    parts = _score_parts(behavior.filter(F.col("user_id").isNotNull()), r)
+    parts = behavior.filter(F.col("user_id").isNotNull()).select("seq", "user_id", *score_parts(r))
     run = running_totals(
         parts.select("seq", "user_id", "f10", "m10", "y10", "n_total"),
         key="user_id",

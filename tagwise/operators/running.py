@@ -45,10 +45,12 @@ def running_totals(
     value_cols: list[str],
     out_cols: list[str] | None = None,
     chunk_width: int | None = None,
+    ties: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add inclusive running sums of ``value_cols`` per ``key`` in ``order``.
 
-    ``order`` must be an integer column unique within a key; ``value_cols``
+    ``order`` must be an integer column, unique within a key together with
+    the columns ``ties`` that order equal values; ``value_cols``
     should be integral so that the sums are exact in any evaluation order.
     Output columns are named ``out_cols`` (default ``run_<col>``).  Without
     ``chunk_width`` it follows from the order range (``chunk_width_for``).
@@ -66,7 +68,7 @@ def running_totals(
         *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in value_cols],
     )
 
-    within = Window.partitionBy(key, chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(key, chunk).orderBy(order, *ties).rowsBetween(Window.unboundedPreceding, 0)
     joined = staged.join(offsets, on=[key, chunk], how="inner")
     return joined.select(
         *[c for c in staged.columns if c != chunk],

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from tagwise.operators import envelopes as env
 from tagwise.operators import gender as g
 from tagwise.operators import scoring, taggers
-from tagwise.sinks.kv import UPDATE_TIME, FileHashStore, read_hash_store, write_hash_rows
-from tagwise.session import new_work_dir
 from tagwise.sources.tables import read_table
 
 
@@ -82,18 +80,13 @@ def user_tag_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return env.user_tag_snapshot(_behavior(spark, tables_dir), _profiles(spark, tables_dir))
 
 
-def tag_kv_sync(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Upsert the latest tags into the key-value view and return its contents.
+def tag_kv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the key-value view has to hold: one (key, field, value) row per user and tag.
 
-    The store receives one write per (hash, field): the per-field last write
-    is decided by aggregation before anything is sent.  The default store is
-    a folder-backed hash store under the shared folder; pass ``store_dir``
-    to choose the folder.  The stored write times are not returned.
+    The last write of each field is decided here, so that a store receives one
+    write per field (see ``tagwise.sinks.kv``).
     """
-    rows = env.snapshot_kv_rows(user_tag_snapshot(spark, tables_dir))
-    folder = store_dir or new_work_dir(spark, "kv-store")
-    write_hash_rows(rows, lambda: FileHashStore(folder))
-    return read_hash_store(spark, folder).filter(F.col("field") != UPDATE_TIME)
+    return env.snapshot_kv_rows(user_tag_snapshot(spark, tables_dir))
 
 
 def profile_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,7 +298,7 @@ SELECT 'bmi_category' AS kind, bmi_category AS value, COUNT(*) AS users FROM s W
 UNION ALL
 SELECT 'constellation', constellation, COUNT(*) FROM s WHERE constellation IS NOT NULL GROUP BY 2"""
 
-TAG_KV_SYNC_SQL = f"""
+TAG_KV_ROWS_SQL = f"""
 WITH s AS ({USER_TAG_SNAPSHOT_SQL}),
 f AS (
   SELECT user_id, 'age_group' AS field, age_group AS value FROM s

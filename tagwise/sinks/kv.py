@@ -1,86 +1,94 @@
-"""Key-value (hash per user) delivery.
-
-``write_hash_rows`` sends (key, field, value) rows with one client per
-partition; a client is anything with ``hset(key, mapping)`` and ``close()``
-(a Redis client fits).  Rows are grouped by key inside each partition so a
-user's fields go in one call.  Any write error fails the task, and so the
-batch; a retried task rewrites the same fields, which is harmless for
-last-write-wins hashes.  Each call also sets ``update_time``, the time of the
-write in epoch milliseconds, so that readers can tell how fresh a user's tags are.
-
-``FileHashStore`` is a folder-backed client for development and tests: each
-client appends JSON lines to its own file, and ``read_hash_store`` folds
-them back into the store's contents.
+"""Key-value (hash per user) delivery that never undoes a newer write.
+
+Every value carries its place in the order of writes, as text that sorts the same
+way.  The store keeps that place beside the value and turns down an older one, so
+readings that arrive late, replayed batches and retried tasks change nothing.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import time
-import uuid
 from collections.abc import Callable
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPDATE_TIME = "update_time"
 
+# per field: write unless a greater place stands in the hash of places
+REDIS_PUT_NEWER = """
+for i = 1, #ARGV, 3 do
+  local held = redis.call('HGET', KEYS[2], ARGV[i])
+  if not held or held <= ARGV[i + 2] then
+    redis.call('HSET', KEYS[1], ARGV[i], ARGV[i + 1])
+    redis.call('HSET', KEYS[2], ARGV[i], ARGV[i + 2])
+  end
+end
+"""
+
+
+class HashClient(Protocol):
+    """What the writer needs of a store."""
+
+    def put_newer(self, key: str, fields: dict[str, tuple[str, str]]) -> None:
+        """Write each field's (value, place) unless the store holds a greater place for it."""
+
+    def close(self) -> None: ...
+
+
+class RedisHashClient:
+    """Writes hashes through a Redis connection; places are kept under ``<key>:places``."""
+
+    def __init__(self, connection):
+        self.connection = connection
+
+    def put_newer(self, key: str, fields: dict[str, tuple[str, str]]) -> None:
+        flat = [part for field, (value, place) in fields.items() for part in (field, value, place)]
+        self.connection.eval(REDIS_PUT_NEWER, 2, key, f"{key}:places", *flat)
+
+    def close(self) -> None:
+        self.connection.close()
+
 
-def write_hash_rows(rows: DataFrame, client_factory: Callable[[], object], batch_keys: int = 500) -> None:
-    """Upsert (key, field, value) rows, one client per partition.
+def place_text(*parts: Column) -> Column:
+    """Whole numbers that are 0 or more (null: 0) as one text that sorts like them."""
+    return F.concat(*[F.lpad(F.coalesce(p, F.lit(0)).cast("string"), 19, "0") for p in parts])
+
+
+def write_hash_rows(rows: DataFrame, client_factory: Callable[[], HashClient], batch_keys: int = 500) -> None:
+    """Upsert (key, field, value, place) rows, one client per partition.
 
     Rows are sorted by key within each partition (no shuffle) so each key's
-    fields are sent together; at most ``batch_keys`` keys are buffered.
+    fields are sent together; at most ``batch_keys`` keys are buffered.  Each call
+    also sets ``update_time``, the time of the write in epoch milliseconds.  A write
+    error fails the task, and so the batch.  Without a column ``place`` the last
+    writer wins.
     """
 
     def upsert(client, buffered):
-        for key, mapping in buffered:
-            client.hset(key, mapping=mapping | {UPDATE_TIME: str(time.time_ns() // 1_000_000)})
+        for key, fields in buffered:
+            now = str(time.time_ns() // 1_000_000)
+            client.put_newer(key, fields | {UPDATE_TIME: (now, now)})
 
     def send(it):
         client = client_factory()
         try:
-            key, mapping, buffered = None, {}, []
+            key, fields, buffered = None, {}, []
             for r in it:
                 if r["key"] != key:
                     if key is not None:
-                        buffered.append((key, mapping))
-                    key, mapping = r["key"], {}
+                        buffered.append((key, fields))
+                    key, fields = r["key"], {}
                     if len(buffered) >= batch_keys:
                         upsert(client, buffered)
                         buffered = []
-                mapping[r["field"]] = r["value"]
+                fields[r["field"]] = (r["value"], r["place"])
             if key is not None:
-                buffered.append((key, mapping))
+                buffered.append((key, fields))
             upsert(client, buffered)
         finally:
             client.close()
 
-    rows.select("key", "field", "value").sortWithinPartitions("key").foreachPartition(send)
-
-
-class FileHashStore:
-    """A hash store client that appends writes to a JSON-lines file of its own."""
-
-    def __init__(self, folder: str):
-        os.makedirs(folder, exist_ok=True)
-        self._path = os.path.join(folder, f"part-{uuid.uuid4().hex}.jsonl")
-        self._fh = open(self._path, "a", encoding="utf-8")
-
-    def hset(self, key, mapping):
-        for field, value in mapping.items():
-            self._fh.write(json.dumps({"key": key, "field": field, "value": value, "at": time.time_ns()}, ensure_ascii=False) + "\n")
-
-    def close(self):
-        self._fh.close()
-
-
-def read_hash_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Contents of a ``FileHashStore`` folder as (key, field, value).
-
-    The last write of a field wins, by the time at which it was made: one batch
-    never writes a field twice, and the next batch starts when it has ended.
-    """
-    raw = spark.read.schema("key string, field string, value string, at long").json(folder)
-    return raw.groupBy("key", "field").agg(F.max_by("value", "at").alias("value"))
+    place = F.col("place") if "place" in rows.columns else F.lit("")
+    rows.select("key", "field", "value", place.alias("place")).sortWithinPartitions("key").foreachPartition(send)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.functions import rules
-from tagwise.functions.columns import epoch_millis_text_to_timestamp, whole_json_object
+from tagwise.functions.columns import epoch_millis_text_to_timestamp, is_one_json_value, json_number_texts
 
 _CORRUPT = "_corrupt_payload"
 PAYLOAD_SCHEMA = ", ".join(f"{k} string" for k in rules.BEHAVIOR_PAYLOAD_KEYS) + f", {_CORRUPT} string"
@@ -25,26 +25,32 @@ DECODED_COLUMNS = ["user_id", "event_type", "category", "brand", "price", "event
 
 def decode_payload(value: Column) -> list[Column]:
     """user_id, event_type, category, brand, price, event_ts from a payload column."""
-    j = F.from_json(whole_json_object(value), PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    j = F.from_json(value, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"})
     price_text = j.getField("price")
     price = F.when(price_text.rlike(DECIMAL), price_text.try_cast("double"))
     bad = (
         value.isNull()
+        | ~value.rlike(r"^\s*\{")
+        | ~is_one_json_value(value)
         | j.isNull()
         | j.getField(_CORRUPT).isNotNull()
         | (price_text.isNotNull() & (price_text != "") & price.isNull())
     )
+    numbers = json_number_texts(value, ["userId", "timestamp"])
+
+    def whole(name):
+        return F.coalesce(F.floor(numbers[name].try_cast("decimal(38,10)")).cast("string"), j.getField(name))
 
     def field(name):
         return F.when(~bad, j.getField(name))
 
     return [
-        F.when(bad, F.lit(rules.PARSE_ERROR_USER)).otherwise(j.getField("userId")).alias("user_id"),
+        F.when(bad, F.lit(rules.PARSE_ERROR_USER)).otherwise(whole("userId")).alias("user_id"),
         field("eventType").alias("event_type"),
         field("category").alias("category"),
         field("brand").alias("brand"),
         F.when(~bad & (price_text != ""), price).alias("price"),
-        field("timestamp").alias("event_ts"),
+        F.when(~bad, whole("timestamp")).alias("event_ts"),
     ]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagwise.functions import rules
-from tagwise.functions.columns import whole_json_object
+from tagwise.functions.columns import json_number_texts, whole_json_object
 
 DEVICE_SCHEMA = ", ".join(f"{k} string" for k in rules.DEVICE_KEYS)
 
@@ -31,9 +31,10 @@ def parse_device_lines(lines: DataFrame, keys=rules.DEVICE_KEYS) -> DataFrame:
         .when(F.size(missing) > 0, F.concat(F.lit("missing_keys:"), F.array_join(missing, ",")))
     )
     values = F.from_json(F.col("line"), ", ".join(f"{k} string" for k in keys))
+    numbers = json_number_texts("line", list(keys))
     return lines.select(
         "object_path", "line_no", "line",
-        *[values.getField(k).alias(k) for k in keys],
+        *[F.coalesce(numbers[k], values.getField(k)).alias(k) for k in keys],
         reason.alias("reject_reason"),
     )
 

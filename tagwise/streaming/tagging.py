@@ -1,35 +1,35 @@
 """Streaming tag jobs.
 
-The taggers are the batch column expressions applied to streaming frames.
-Only the gender tag needs state: eight integers per user, kept by
-``applyInPandasWithState`` with no timeout, so late rows (even days late)
-are counted and never dropped.  Each micro-batch's rows for one user are
-concatenated, ordered and cumulated in pandas; labels are then computed by
-the shared JVM expressions.  Sinks run in ``foreachBatch`` with per-batch
-folders, so a retried batch replaces its own output.
+The taggers are the batch column expressions.  Only the gender tag needs
+state: eight integers per user, kept as totals of all earlier batches with no
+expiry, so late rows (even days late) are counted and never dropped.  Within a
+batch the running sums are cut into chunks, so a busy user is spread over many
+tasks.  Sinks run in ``foreachBatch`` with per-batch folders, so a retried
+batch replaces its own output.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from tagwise.functions import rules
-from tagwise.functions.columns import age_band, double_text, epoch_millis_text_to_timestamp
+from tagwise.functions.columns import epoch_millis_text_to_timestamp
 from tagwise.operators import envelopes as env
 from tagwise.operators import gender as g
-from tagwise.sinks.kv import write_hash_rows
+from tagwise.operators.running import running_totals
+from tagwise.sinks.kv import place_text, write_hash_rows
 from tagwise.sources.behavior import decode_payload
-from tagwise.streaming.common import read_batch_folders, running_max, write_batch_folder
+from tagwise.streaming.common import running_max, write_batch_folder
+from tagwise.streaming.offsets import first_deliveries
+from tagwise.streaming.totals import BatchTotals
 
 WATERMARK_DELAY = "5 seconds"
 STATE_COLUMNS = ["f10", "m10", "y10", "n_female", "n_male", "n_family", "n_other", "n_total"]
-GENDER_STATE_SCHEMA = ", ".join(f"{c} long" for c in STATE_COLUMNS)
-GENDER_RUN_SCHEMA = "seq long, part int, user_id string, rf10 long, rm10 long, ry10 long, rn_total long, _ord long"
 
 
 # --- event time ---------------------------------------------------------------
@@ -45,11 +45,10 @@ def stream_event_time(stream: DataFrame, ts_text: str = "event_ts", delay: str =
 
 def _previous_max(spark: SparkSession, progress_root: str, batch_id: int):
     try:
-        p = spark.read.parquet(progress_root)
-    except AnalysisException:
+        row = spark.read.parquet(f"{progress_root}/batch_id={batch_id - 1}").first()
+    except AnalysisException:  # the first batch
         return None
-    row = p.filter(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).first()
-    return row[0] if row else None
+    return row["max_event_time"]
 
 
 def start_event_time_job(stream: DataFrame, out_root: str, checkpoint: str, delay_seconds: int = 5,
@@ -58,8 +57,8 @@ def start_event_time_job(stream: DataFrame, out_root: str, checkpoint: str, dela
 
     ``is_late`` compares an event with the greatest event time of all events
     before it in ``seq`` order (earlier batches and earlier rows of the same
-    batch).  The running maximum of earlier batches is kept as one row per
-    batch under ``out_root/_progress``.
+    batch).  Each batch leaves the running maximum for the next one as a row
+    under ``out_root/_progress``.
     """
     timed = stream_event_time(stream, delay=f"{delay_seconds} seconds").select("seq", "user_id", "event_time")
     progress_root = f"{out_root}/_progress"
@@ -91,74 +90,52 @@ def stateless_tag_stream(behavior: DataFrame, profile: DataFrame) -> DataFrame:
     return env.tag_union(env.age_envelopes(behavior), env.body_envelopes(profile), env.zodiac_envelopes(profile))
 
 
-def _gender_update(key, pdfs, state):
-    import pandas as pd
-
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    pdf = pdf.sort_values(["_ord", "part", "seq"], kind="stable", na_position="first")
-    prev = state.get if state.exists else (0,) * len(STATE_COLUMNS)
-    cums = {c: pdf[c].cumsum().to_numpy() + int(prev[i]) for i, c in enumerate(STATE_COLUMNS)}
-    state.update(tuple(int(cums[c][-1]) for c in STATE_COLUMNS))
-    yield pd.DataFrame(
-        {
-            "seq": pdf["seq"].to_numpy(),
-            "part": pdf["part"],
-            "user_id": key[0],
-            "rf10": cums["f10"],
-            "rm10": cums["m10"],
-            "ry10": cums["y10"],
-            "rn_total": cums["n_total"],
-            "_ord": pdf["_ord"],
-        }
-    )
+def gender_totals(root: str) -> BatchTotals:
+    """The gender statistics of every user over all earlier batches."""
+    return BatchTotals(root, "user_id string", ", ".join(f"{c} long" for c in STATE_COLUMNS))
 
 
-def gender_running_stream(behavior: DataFrame, order: str = "seq", part: str | None = None) -> DataFrame:
-    """Running gender tag after every streamed event.
+def running_gender(batch: DataFrame, batch_id: int, totals: BatchTotals, order: str = "seq", ties: tuple[str, ...] = ()) -> DataFrame:
+    """The batch's events of known users with the gender tag that each user has after them.
 
-    State is the eight per-user integer totals, kept with no timeout.  Rows
-    of one user within a batch are applied in (``order``, ``part``, seq)
-    order, where ``order`` is ``seq`` or a timestamp column; the label comes
-    from the same expressions as the batch job.
-    Output: seq, part, user_id, gender, female, male, family, _ord (the value of
-    ``order``, in microseconds if it is a time).
+    Adds gender, female, male and family to the columns of ``batch``.  Events of a
+    user follow those of earlier batches, and each other by ``order`` (an integer)
+    and ``ties``.  The batch is read more than once, so persist it first.
     """
-    b = behavior.filter(F.col("user_id").isNotNull())
-    ordering = F.col("seq") if order == "seq" else F.unix_micros(F.col(order))
-    staged = b.select(
-        "seq",
-        "user_id",
-        (F.col(part).cast("int") if part else F.lit(None).cast("int")).alias("part"),
-        ordering.cast("long").alias("_ord"),
-        *[c.alias(n) for c, n in _parts_exprs()],
-    )
-    run = staged.groupBy("user_id").applyInPandasWithState(
-        _gender_update, GENDER_RUN_SCHEMA, GENDER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return run.select("seq", "part", "user_id", *g.label_columns("rf10", "rm10", "ry10", "rn_total"), "_ord")
+    events = batch.filter(F.col("user_id").isNotNull())
+    parts = events.select("*", *g.score_parts())
+    totals.add(parts, batch_id)
+    after = [f"run_{c}" for c in STATE_COLUMNS]
+    run = running_totals(parts, "user_id", order, STATE_COLUMNS, after, ties=ties).drop(*STATE_COLUMNS)
+    earlier = totals.before(batch.sparkSession, batch_id)
+    sums = [(F.col(a) + F.coalesce(F.col(c), F.lit(0))).alias(a) for a, c in zip(after, STATE_COLUMNS, strict=True)]
+    summed = run.join(earlier, "user_id", "left").select(*events.columns, *sums)
+    return summed.select(*events.columns, *g.label_columns("run_f10", "run_m10", "run_y10", "run_n_total"))
 
 
-def _parts_exprs():
-    aff = g.affinity_expr(F.col("category"), F.col("event_type"))
-    w = g.weight_tenths_expr(F.col("event_type"))
+def start_gender_tag_job(behavior: DataFrame, out_root: str, totals_root: str, checkpoint: str, trigger: dict | None = None):
+    """Write each event's running gender tag to ``out_root/batch_id=<id>``."""
+    totals = gender_totals(totals_root)
 
-    def tenths(cls):
-        return F.when(aff == cls, w).otherwise(0).cast("long")
+    def each(batch: DataFrame, batch_id: int):
+        events = batch.select("seq", "user_id", "category", "event_type").persist()
+        try:
+            write_batch_folder(running_gender(events, batch_id, totals).drop("category", "event_type"), out_root, batch_id)
+        finally:
+            events.unpersist()
 
-    def flag(cls):
-        return F.when(aff == cls, 1).otherwise(0).cast("long")
+    return _start(behavior, each, checkpoint, trigger)
 
-    return [
-        (tenths("female"), "f10"), (tenths("male"), "m10"), (tenths("family"), "y10"),
-        (flag("female"), "n_female"), (flag("male"), "n_male"), (flag("family"), "n_family"),
-        (flag("other"), "n_other"), (F.when(aff.isNotNull(), 1).otherwise(0).cast("long"), "n_total"),
-    ]
+
+def _start(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None):
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def gender_latest_stream(behavior: DataFrame) -> DataFrame:
     """Current gender tag per user, as a streaming aggregation (update mode)."""
     b = behavior.filter(F.col("user_id").isNotNull())
-    staged = b.select("user_id", *[c.alias(n) for c, n in _parts_exprs()])
+    staged = b.select("user_id", *g.score_parts())
     sums = staged.groupBy("user_id").agg(*[F.sum(c).alias(c) for c in ("f10", "m10", "y10", "n_total")])
     return sums.select("user_id", *g.label_columns())
 
@@ -175,44 +152,38 @@ def start_gender_latest_job(behavior: DataFrame, out_root: str, checkpoint: str,
     )
 
 
-def all_tag_stream(behavior: DataFrame, profile: DataFrame) -> DataFrame:
-    """Age, gender, body and zodiac envelopes from two streams, as one stream."""
-    gen = env.gender_envelopes(gender_running_stream(behavior))
-    return env.tag_union(env.age_envelopes(behavior), gen, env.body_envelopes(profile), env.zodiac_envelopes(profile))
-
-
 # --- monitoring ---------------------------------------------------------------
 
 def monitor_counts(batch: DataFrame, kind: str) -> DataFrame:
     """Per-batch counts: event types of behavior rows, or tag names of envelopes."""
-    if kind == "event_type":
-        return batch.groupBy(F.col("event_type").alias("name")).agg(F.count("*").alias("events")).withColumn("kind", F.lit(kind))
-    names = batch.select(F.explode(F.map_keys("tags")).alias("name"))
-    return names.groupBy("name").agg(F.count("*").alias("events")).withColumn("kind", F.lit(kind))
+    names = batch.select(F.col("event_type").alias("name")) if kind == "event_type" else batch.select(F.explode(F.map_keys("tags")).alias("name"))
+    return names.groupBy(F.lit(kind).alias("kind"), "name").agg(F.count("*").alias("events"))
 
 
-def running_monitor_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Totals over every batch's counts: counts only ever grow."""
-    per_batch = read_batch_folders(spark, root)
-    return per_batch.groupBy("kind", "name").agg(F.sum("events").cast("bigint").alias("events"))
+def monitor_totals(root: str) -> BatchTotals:
+    """Running counts of everything that a monitored stream has passed on."""
+    return BatchTotals(root, "kind string, name string", "events long")
 
 
-def start_monitor_job(stream: DataFrame, kind: str, counts_root: str, checkpoint: str, trigger: dict | None = None,
-                      print_rows: int = 50):
-    """Count rows per batch, store the counts, print the running totals.
-
-    Rows are also observed (named metrics on the query), so the counts
-    travel with the query's progress reports without touching the rows.
-    """
-    observed = stream.observe(f"monitor_{kind}", F.count(F.lit(1)).alias("rows"))
+def monitored(kind: str, totals: BatchTotals, sink: Callable[[DataFrame, int], None], print_rows: int = 50) -> Callable[[DataFrame, int], None]:
+    """A sink that counts the rows of each batch, prints the running counts and hands the same rows on to ``sink``."""
 
     def each(batch: DataFrame, batch_id: int):
-        write_batch_folder(monitor_counts(batch, kind), counts_root, batch_id)
-        running_monitor_counts(batch.sparkSession, counts_root).orderBy("kind", "name").show(print_rows, truncate=False)
+        rows = batch.persist()
+        try:
+            sink(rows, batch_id)
+            totals.add(monitor_counts(rows, kind), batch_id)
+            totals.upto(batch.sparkSession, batch_id).orderBy("kind", "name").show(print_rows, truncate=False)
+        finally:
+            rows.unpersist()
+
+    return each
 
-    return observed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(
-        **(trigger or {"availableNow": True})
-    ).start()
+
+def start_monitor_job(stream: DataFrame, kind: str, counts_root: str, checkpoint: str, sink: Callable[[DataFrame, int], None],
+                      trigger: dict | None = None):
+    """Pass a stream of behavior rows or envelopes on to ``sink`` unchanged, counting it on the way."""
+    return _start(stream, monitored(kind, monitor_totals(counts_root), sink), checkpoint, trigger)
 
 
 # --- the whole tag job ----------------------------------------------------------
@@ -221,91 +192,74 @@ JOB_COLUMNS = ["tagger", "kafka_partition", "position", "user_id", "tags", "vers
 
 
 def decoded_behavior_stream(messages: DataFrame) -> DataFrame:
-    """Decode a behavior message stream once per (partition, offset).
-
-    A partition may lag by days, so no time limit applies: the keys seen stay in
-    the state store on disk, and a late record is written like any other.
-    """
-    m = messages.dropDuplicates(["kafka_partition", "kafka_offset"])
+    """Decode a behavior message stream once per (partition, offset), however late a record comes."""
+    m = first_deliveries(messages.select("kafka_partition", "kafka_offset", "msg_value", "kafka_ts"))
     return m.select("kafka_partition", "kafka_offset", "kafka_ts", *decode_payload(F.col("msg_value")))
 
 
-def tag_job_stream(messages: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Envelopes of all four taggers over the message and profile streams.
+def tag_inputs(messages: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Decoded messages and profile readings of known users as one stream.
 
-    Columns: tagger, kafka_partition, position, user_id, tags, version and
-    ``_order`` (broker time in microseconds for behavior rows, the reading's
-    seq for profile rows) used to order key-value writes.
+    ``kafka_partition`` is null for readings.  ``order`` is the broker time in
+    microseconds, or the reading's seq.  Both sides carry an event-time watermark;
+    nothing behind it looks at event time, so late rows pass.
     """
-    decoded = decoded_behavior_stream(messages)
-    decoded = decoded.withColumn("event_time", epoch_millis_text_to_timestamp(F.col("event_ts")))
-    beh = decoded.filter(F.col("user_id").isNotNull()).withColumn("seq", F.col("kafka_offset"))
-    age_envs = beh.select(
-        F.lit("age").alias("tagger"),
-        "kafka_partition",
-        F.col("kafka_offset").alias("position"),
-        "user_id",
-        env.tag_map({"age_group": age_band(F.col("user_id")), "age_confidence": double_text(F.lit(rules.AGE_CONFIDENCE))}).alias("tags"),
-        F.lit(rules.TAG_VERSION).alias("version"),
-        F.unix_micros("kafka_ts").alias("_order"),
-    )
-    run = gender_running_stream(beh, order="kafka_ts", part="kafka_partition")
-    gender_envs = run.select(
-        F.lit("gender").alias("tagger"),
-        F.col("part").alias("kafka_partition"),
-        F.col("seq").alias("position"),
-        "user_id",
-        env.tag_map({"gender": F.col("gender"), "gender_scores": env.gender_scores_json(F.col("female"), F.col("male"), F.col("family"))}).alias("tags"),
-        F.lit(rules.TAG_VERSION).alias("version"),
-        F.col("_ord").alias("_order"),
+    events = decoded_behavior_stream(messages).withColumn("event_time", epoch_millis_text_to_timestamp(F.col("event_ts")))
+    events = events.withWatermark("event_time", WATERMARK_DELAY).filter(F.col("user_id").isNotNull())
+    readings = profiles.withColumn("event_time", F.timestamp_millis(F.col("update_time")))
+    readings = readings.withWatermark("event_time", WATERMARK_DELAY).filter(F.col("user_id").isNotNull())
+    return events.select(
+        "kafka_partition", F.col("kafka_offset").alias("position"), F.unix_micros("kafka_ts").alias("order"), "user_id", "category", "event_type", "event_time"
+    ).unionByName(
+        readings.select(F.col("seq").alias("position"), F.col("seq").alias("order"), "user_id", "height", "weight", "birthday", "event_time"),
+        allowMissingColumns=True,
     )
-    prof = profiles.withColumn("event_time", F.timestamp_millis(F.col("update_time"))).withWatermark("event_time", WATERMARK_DELAY)
-    prof_envs = env.tag_union(env.body_envelopes(prof), env.zodiac_envelopes(prof)).select(
-        "tagger",
-        F.lit(None).cast("int").alias("kafka_partition"),
-        F.col("seq").alias("position"),
-        "user_id",
-        "tags",
-        "version",
-        F.col("seq").alias("_order"),
+
+
+def tag_batch(inputs: DataFrame, batch_id: int, totals: BatchTotals) -> DataFrame:
+    """Envelopes of all four taggers for a persisted batch of :func:`tag_inputs`, with ``order``."""
+    place = F.struct("kafka_partition", "position", "order").alias("place")
+    events = running_gender(inputs.filter(F.col("kafka_partition").isNotNull()), batch_id, totals, "order", ("kafka_partition", "position"))
+    gender = env.gender_tags(F.col("gender"), F.col("female"), F.col("male"), F.col("family"))
+    readings = inputs.filter(F.col("kafka_partition").isNull())
+    body = env.body_tags(F.col("height"), F.col("weight"))
+    envelopes = env.tag_union(
+        env.fan_out_envelopes(events.withColumn("place", place), {"age": env.age_tags(F.col("user_id")), "gender": gender}, position="place"),
+        env.fan_out_envelopes(readings.withColumn("place", place), {"body": body, "zodiac": env.zodiac_tags(F.col("birthday"))}, position="place"),
     )
-    return age_envs.unionByName(gender_envs).unionByName(prof_envs)
+    return envelopes.select("tagger", "seq.kafka_partition", "seq.position", "user_id", "tags", "version", "seq.order")
 
 
-def fanout_batch(batch: DataFrame, batch_id: int, files_root: str, client_factory=None, monitor_root: str | None = None,
-                 console_rows: int = 20) -> None:
-    """Deliver one batch of envelopes to every sink.
+def fanout_batch(batch: DataFrame, batch_id: int, files_root: str, client_factory=None, console_rows: int = 20) -> None:
+    """Deliver one persisted batch of envelopes to every sink.
 
-    The batch is persisted and counted first, so every partition (and the
-    gender state behind it) is computed once, then written to the envelope
-    folder (replacing this batch's folder on retry), printed, upserted into
-    the key-value view and counted for monitoring.
+    It is written to the envelope folder (replacing this batch's folder on
+    retry), printed, and upserted into the key-value view.
     """
-    b = batch.persist()
-    try:
-        b.count()
-        emitted = int(time.time() * 1000)
-        write_batch_folder(b.drop("_order").withColumn("emitted_ms", F.lit(emitted)), files_root, batch_id)
-        b.drop("_order").show(console_rows, truncate=False)
-        if client_factory is not None:
-            # positions of different partitions do not compare, so broker time comes first
-            kv = b.withColumn("seq", F.struct("_order", "kafka_partition", "position"))
-            write_hash_rows(env.envelope_kv_rows(kv), client_factory)
-        if monitor_root is not None:
-            write_batch_folder(monitor_counts(b, "tag"), monitor_root, batch_id)
-    finally:
-        b.unpersist()
-
-
-def start_tag_job(messages: DataFrame, profiles: DataFrame, files_root: str, checkpoint: str, client_factory=None,
-                  monitor_root: str | None = None, trigger: dict | None = None):
-    """Run the tag job: both streams, four taggers, fan-out sinks, resumable."""
-    stream = tag_job_stream(messages, profiles)
-    return (
-        stream.writeStream.foreachBatch(
-            lambda df, bid: fanout_batch(df, bid, files_root, client_factory, monitor_root)
-        )
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    emitted = int(time.time() * 1000)
+    write_batch_folder(batch.select(*JOB_COLUMNS, F.lit(emitted).alias("emitted_ms")), files_root, batch_id)
+    batch.select(*JOB_COLUMNS).show(console_rows, truncate=False)
+    if client_factory is not None:
+        # positions of different partitions do not compare, so broker time comes first
+        ordered = batch.withColumn("seq", place_text(F.col("order"), F.col("kafka_partition"), F.col("position")))
+        write_hash_rows(env.envelope_kv_rows(ordered).withColumnRenamed("seq", "place"), client_factory)
+
+
+def start_tag_job(messages: DataFrame, profiles: DataFrame, files_root: str, state_root: str, checkpoint: str, client_factory=None,
+                  trigger: dict | None = None):
+    """Run the tag job: both streams, four taggers, fan-out sinks, monitoring, resumable.
+
+    ``state_root`` keeps the users' gender statistics and the monitor's counts; it
+    belongs to ``checkpoint``.
+    """
+    totals = gender_totals(f"{state_root}/gender")
+    deliver = monitored("tag", monitor_totals(f"{state_root}/monitor"), lambda rows, batch_id: fanout_batch(rows, batch_id, files_root, client_factory))
+
+    def each(batch: DataFrame, batch_id: int):
+        inputs = batch.persist()
+        try:
+            deliver(tag_batch(inputs, batch_id, totals), batch_id)
+        finally:
+            inputs.unpersist()
+
+    return _start(tag_inputs(messages, profiles), each, checkpoint, trigger)

@@ -1,17 +1,49 @@
-"""The hash store keeps the last write of each field and says when it was made."""
+"""Deliveries to the hash store keep the newest value of each field."""
 
-import time
+from tagwise.sinks.kv import UPDATE_TIME, RedisHashClient, place_text, write_hash_rows
+from pyspark.sql import functions as F
 
-from tagwise.session import new_work_dir
-from tagwise.sinks.kv import UPDATE_TIME, FileHashStore, read_hash_store, write_hash_rows
 
+def test_places_sort_like_their_numbers(spark):
+    rows = [(5, None), (40, 2), (40, 10), (123456789012345678, 0)]
+    found = [r[0] for r in spark.createDataFrame(rows, "a long, b int").select(place_text(F.col("a"), F.col("b"))).collect()]
+    assert found == sorted(found) and len({len(p) for p in found}) == 1
 
-def test_later_batches_win_and_unwritten_fields_stay(spark):
-    folder, began = new_work_dir(spark, "kv-test"), time.time_ns() // 1_000_000
-    for batch in range(6):  # store files have random names, so a few batches tell their order from the right one
-        rows = [("u1", "gender", f"g{batch}"), ("u2", "gender", f"h{batch}")] + [("u1", "height", "170.0")] * (batch == 0)
-        write_hash_rows(spark.createDataFrame(rows, "key string, field string, value string"), lambda: FileHashStore(folder))
-    found = {(r.key, r.field): r.value for r in read_hash_store(spark, folder).collect()}
-    written = [int(found.pop((key, UPDATE_TIME))) for key in ("u1", "u2")]
-    assert found == {("u1", "gender"): "g5", ("u2", "gender"): "h5", ("u1", "height"): "170.0"}
-    assert all(began <= at <= time.time_ns() // 1_000_000 for at in written)
+
+def test_every_key_is_written_once_with_its_places_and_time(spark, tmp_path):
+    folder = str(tmp_path)  # local test session, so the workers see it
+
+    def client():
+        import json
+        import os
+        import uuid
+
+        class Recorder:
+            calls = []
+
+            def put_newer(self, key, fields):
+                self.calls.append([key, fields])
+
+            def close(self):
+                with open(os.path.join(folder, uuid.uuid4().hex), "w") as f:
+                    json.dump(self.calls, f)
+
+        return Recorder()
+
+    rows = [("u1", "gender", "male", "07"), ("u2", "gender", "female", "03"), ("u1", "height", "170.0", "02")]
+    write_hash_rows(spark.createDataFrame(rows, "key string, field string, value string, place string").coalesce(1), client, batch_keys=1)
+    import json
+
+    calls = {key: fields for f in tmp_path.iterdir() for key, fields in json.loads(f.read_text())}
+    assert all(int(fields.pop(UPDATE_TIME)[0]) > 0 for fields in calls.values())
+    assert calls == {"u1": {"gender": ["male", "07"], "height": ["170.0", "02"]}, "u2": {"gender": ["female", "03"]}}
+
+
+def test_redis_client_sends_value_and_place_of_each_field():
+    class Connection:
+        def eval(self, script, keys, *args):
+            self.sent = keys, args
+
+    connection = Connection()
+    RedisHashClient(connection).put_newer("user:tag:u1", {"gender": ("male", "07"), "height": ("170.0", "02")})
+    assert connection.sent == (2, ("user:tag:u1", "user:tag:u1:places", "gender", "male", "07", "height", "170.0", "02"))

@@ -23,7 +23,7 @@ CASES = [
     ("source_weighted_profile", P.SOURCE_WEIGHTED_PROFILE_SQL),
     ("user_tag_snapshot", P.USER_TAG_SNAPSHOT_SQL),
     ("profile_class_counts", P.PROFILE_CLASS_COUNTS_SQL),
-    ("tag_kv_sync", P.TAG_KV_SYNC_SQL),
+    ("tag_kv_rows", P.TAG_KV_ROWS_SQL),
 ]
 
 

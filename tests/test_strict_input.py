@@ -18,6 +18,29 @@ def test_payloads_must_be_one_json_object_with_a_decimal_price(spark):
     assert len(set(found.values())) == 1 and "u1" not in found.values()
 
 
+def test_payloads_with_a_stray_bracket_or_comma_are_errors(spark):
+    good = '{"userId":"x"}'
+    rows = spark.createDataFrame([(v,) for v in [good, f" {good}\n", good + "]", "[" + good, good + ",", f"[{good}]", "]" + good]], "v string")
+    assert [r[0] for r in rows.select(decode_payload(F.col("v"))[0]).collect()] == ["x", "x"] + ["parse_error"] * 5
+
+
+def test_numbers_become_integer_text_and_strings_stay(spark):
+    cases = {
+        '{"userId":1.79e12,"timestamp":1.0}': ("1790000000000", "1"), '{"userId":12,"timestamp":1790000000123}': ("12", "1790000000123"),
+        '{"userId":"1.0","timestamp":"1e5"}': ("1.0", "1e5"), '{"userId":"a \\" 1.5","timestamp":-2.0}': ('a " 1.5', "-2"), '{"userId":null}': (None, None),
+    }
+    rows = spark.createDataFrame([(v,) for v in cases], "v string")
+    found = rows.select("v", *decode_payload(F.col("v"))).collect()
+    assert {r.v: (r.user_id, r.event_ts) for r in found} == cases
+
+
+def test_device_numbers_keep_their_text(spark):
+    values = {"1.10": "1.10", "1e5": "1e5", "7": "7", '"1.10"': "1.10", '["1.5"]': '["1.5"]', '{"a":1.5}': '{"a":1.5}', "null": None, '"x 2.5e3"': "x 2.5e3"}
+    rows = spark.createDataFrame([("o", k, f'{{"n": 3.50, "ip": {v}, "net":"1.0"}}') for k, v in enumerate(values)], "object_path string, line_no int, line string")
+    found = parse_device_lines(rows, ["ip", "net"]).orderBy("line_no").collect()
+    assert [(r.ip, r.net, r.reject_reason) for r in found] == [(v, "1.0", None) for v in values.values()]
+
+
 def test_device_lines_with_trailing_text_or_single_quotes_are_rejected(spark):
     rows = spark.createDataFrame([("o", 1, '{"ip":"1"} x'), ("o", 2, "{'ip':'1'}"), ("o", 3, '{"ip":"1"}')], "object_path string, line_no int, line string")
     found = [r.reject_reason for r in parse_device_lines(rows, ["ip"]).orderBy("line_no").collect()]
