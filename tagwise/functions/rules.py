@@ -104,3 +104,6 @@ EPOCH_SECONDS_BELOW = 1e11
 # Key-value serving layout: one hash per user.
 KV_KEY_PREFIX = "user:tag:"
 TAG_VERSION = 1
+
+# Words that are masked in comments unless a list of its own is given.
+SCREENED_WORDS = ("起球", "色差", "一般", "面料一般", "late")

@@ -77,3 +77,19 @@ def running_totals(
             for c, o in zip(value_cols, out_cols)
         ],
     )
+
+
+def value_before(df: DataFrame, keys: list[str], order: str, value: str, out: str, chunk_width: int | None = None) -> DataFrame:
+    """Add ``out``: ``value`` of the row before, among rows with equal ``keys`` in ``order``; null for the first.
+
+    ``order`` is an integer column, unique within the keys; keys and values have no
+    nulls.  A busy key is cut into chunks like in :func:`running_totals`: each chunk
+    hands its last value on to the next one.
+    """
+    width = chunk_width or chunk_width_for(df, order)
+    staged = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(width)).cast("bigint"))
+    last = staged.groupBy(*keys, "_chunk").agg(F.max_by(value, order).alias("_last"))
+    handed_on = last.select(*keys, "_chunk", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk")).alias("_handed_on"))
+    within = Window.partitionBy(*keys, "_chunk").orderBy(order)
+    joined = staged.join(handed_on, [*keys, "_chunk"])
+    return joined.select(*df.columns, F.coalesce(F.lag(value).over(within), F.col("_handed_on")).alias(out))
