@@ -139,5 +139,5 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_max(F.col("exact")["start"]).alias("last_word"),
         names("exact").alias("base_labels"),
         names("places").alias("labels"),
-        F.coalesce(F.array_max(F.col("places")["support"]), F.lit(0.0)).alias("score"),
+        F.least(F.coalesce(F.array_max(F.col("places")["support"]), F.lit(0.0)), F.lit(1.0)).alias("score"),
     )

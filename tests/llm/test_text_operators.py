@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tagwise.llm.byte_pairs import encoded_documents, tokenizer_definition
 from tagwise.llm.language import in_known_languages, language_of, train
-from tagwise.llm.licenses import license_places
+from tagwise.llm.licenses import document_licenses, license_places
 from tagwise.llm.mixing import flight, mix, mixed_documents, share_out
 from tagwise.llm.near_duplicates import near_duplicates, one_of_each_group
 from tagwise.llm.repeats import cut_repeats, without_repeats
@@ -156,3 +156,12 @@ def test_license_places(spark, empty):
     for r in license_places(rows).collect():
         assert sorted((p.label, p.start) for p in r.places) == cases[r.text or ""]
     assert license_places(empty).count() == 0
+
+
+def test_license_scores_end_at_one(spark, tmp_path):
+    notice = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"
+    rows = [(0, notice + " as published by the Free Software Foundation."), (1, "under the MIT license"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in document_licenses(spark, str(tmp_path)).collect()}
+    assert all(0 <= r.score <= 1 for r in found.values())
+    assert found[1].base_labels == "mit" and (found[1].first_word, found[1].last_word, found[2].n_words) == (0, 0, 0)
