@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
@@ -18,16 +19,10 @@ TRAINING_PAGES = 150
 PATH_SLOTS, WORD_SLOTS, HIDDEN = 160, 24, 16
 INPUTS = PATH_SLOTS + WORD_SLOTS + 3
 
-#: Tags that cannot stand in a drawing: where one follows, the drawing was left open and ends.
-_NOT_DRAWN = (
-    r"/?(?:p|div|span|h[1-6]|ul|ol|li|dl|dt|dd|table|tbody|thead|tr|td|th|article|section|main|header|footer|aside|nav|form|button|label|figure"
-    r"|blockquote|pre|code|em|strong|b|i|u|s|small|sub|sup|br|hr|img|body|html)(?=[\s/>])"
-)
+#: Every alternative runs to the end of the page where its own end is missing, so no stretch is read again and again.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<svg(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^'\">])*(?:(?<=/)>|>(?:[^<]++|<!--.*?-->|<foreignObject(?=[\s>]).*?</foreignObject\s*>"
-    rf"|<(?!/svg\s*>|{_NOT_DRAWN}))*+(?:</svg\s*>)?)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|title)(?=[\s/>])[^>]*+(?:>|\Z).*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>=]++|=)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -35,6 +30,11 @@ _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSES_PARAGRAPH = {"p", "li", "td", "th", "tr", "dt", "dd", "option"}
+#: Tags that cannot stand in a drawing: where one follows, the drawing was left open and ends.
+_NOT_DRAWN = set(
+    "p div span h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tbody thead tr td th article section main header footer aside nav form button label figure "
+    "blockquote pre code em strong b i u s small sub sup br hr img body html".split()
+)
 
 #: Containers of main text and of everything else, to compose training pages.
 MAIN = ["article", "main", "article|post", "div|content", "div|article-body", "div|post-content", "section|story", "div|entry-content", "div|main-text"]
@@ -45,37 +45,95 @@ OTHER = [
 ]
 
 
+class _Slots(dict):
+    """The slot of each word, worked out when first asked for."""
+
+    def __init__(self, slots: int):
+        self.slots = slots
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > 200_000:
+            self.clear()
+        found = self[word] = crc32(word.encode("utf-8", "replace")) % self.slots
+        return found
+
+
+_path_slots, _word_slots = _Slots(PATH_SLOTS), _Slots(WORD_SLOTS)
+
+
 class Block:
-    """Text between two block-level tags, with the names of all elements around it."""
+    """Text between two block-level tags, with the hashed names of all elements around it."""
 
     __slots__ = ("text", "path", "linked")
 
-    def __init__(self, text: str, path: tuple[str, ...], linked: float):
+    def __init__(self, text: str, path: np.ndarray, linked: float):
         self.text, self.path, self.linked = text, path, linked
 
 
+class _Path:
+    """The open elements at a place of the page.  However deep they nest, each tag costs the same."""
+
+    def __init__(self) -> None:
+        self.tags: list[tuple[str, list[int]]] = []
+        self.open: Counter[str] = Counter()
+        self.names = np.zeros(PATH_SLOTS, np.int32)
+
+    def enter(self, tag: str, attributes: str) -> None:
+        if tag in _CLOSES_PARAGRAPH and self.tags and self.tags[-1][0] == tag:
+            self._leave_last()
+        names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
+        slots = [_path_slots["<" + tag], *(_path_slots[w.lower()] for w in _PARTS.findall(names))]
+        self.tags.append((tag, slots))
+        self.open[tag] += 1
+        for k in slots:
+            self.names[k] += 1
+
+    def leave(self, tag: str) -> None:
+        """Close the innermost element of that name and all inside it; without one, nothing happens."""
+        while self.open[tag] and self._leave_last() != tag:
+            pass
+
+    def _leave_last(self) -> str:
+        tag, slots = self.tags.pop()
+        self.open[tag] -= 1
+        for k in slots:
+            self.names[k] -= 1
+        return tag
+
+
 def blocks_of(page: str) -> list[Block]:
-    """Blocks with text in page order; tags may be left open or closed twice."""
+    """Blocks with text in page order; tags may be left open or closed twice, and drawings have no text."""
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
-    parts: list[str] = []
+    path, parts = _Path(), []
     link = linked = at = 0
+    drawing = foreign = False
+    last_foreign = max(page.rfind("</foreignObject"), page.rfind("</foreignobject"))
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, tuple(n for _, names in stack for n in names), min(1.0, linked / len(text))))
+            blocks.append(Block(text, path.names > 0, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
     for m in _MARKUP.finditer(page):
-        if m.start() > at:
+        if m.start() > at and not drawing:
             parts.append(page[at : m.start()])
             linked += (m.start() - at) * (link > 0)
         at, tag = m.end(), (m[3] or "").lower()
         if not tag:
             continue
+        if foreign:
+            foreign = not (m[2] and tag == "foreignobject")
+            continue
+        if tag == "svg":
+            drawing = not m[2] and not m[4].endswith("/")
+            continue
+        if drawing and tag not in _NOT_DRAWN:
+            foreign = tag == "foreignobject" and not m[2] and at <= last_foreign
+            continue
+        drawing = False
         if tag in _INLINE:
             if tag == "a":
                 link = 0 if m[2] else 1
@@ -84,41 +142,20 @@ def blocks_of(page: str) -> list[Block]:
             continue
         close()
         if m[2]:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
-            if depth is not None:
-                del stack[depth:]
+            path.leave(tag)
         elif tag not in _VOID and not m[4].endswith("/"):
-            if tag in _CLOSES_PARAGRAPH and stack and stack[-1][0] == tag:
-                stack.pop()
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4]))
-            stack.append((tag, (f"<{tag}", *(w.lower() for w in _PARTS.findall(names)))))
-    parts.append(page[at:])
+            path.enter(tag, m[4])
+    if not drawing:
+        parts.append(page[at:])
     close()
     return blocks
 
 
-class _Slots(dict):
-    """The slot of each word, worked out when first asked for."""
-
-    def __init__(self, slots: int):
-        self.slots = slots
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > 200_000:
-            self.clear()
-        found = self[word] = crc32(word.encode("utf-8", "replace")) % self.slots
-        return found
-
-
-_path_slots, _word_slots = _Slots(PATH_SLOTS), _Slots(WORD_SLOTS)
-
-
 def inputs_of(blocks: list[Block]) -> np.ndarray:
     """Per block: hashed names of its path, hashed words, length and share of links."""
     found = np.zeros((len(blocks), INPUTS), np.float32)
     for row, b in zip(found, blocks, strict=True):
-        for name in b.path:
-            row[_path_slots[name]] = 1
+        row[:PATH_SLOTS] = b.path
         words = b.text.split()
         row[PATH_SLOTS : PATH_SLOTS + WORD_SLOTS] = np.bincount(list(map(_word_slots.__getitem__, words)), minlength=WORD_SLOTS) / len(words)
         row[-3:] = np.log1p(len(b.text)) / 8, b.linked, 1
@@ -140,7 +177,7 @@ class Labeller:
             self.weights[f"{way}_own"] = rng.normal(0, 0.2, (HIDDEN, 4 * HIDDEN))
         self.weights = {k: v.astype(np.float32) for k, v in self.weights.items()}
 
-    def _run(self, way: str, x: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, list]:
+    def _run(self, way: str, x: np.ndarray, there: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
         h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
         states, steps = np.zeros((*x.shape[:2], HIDDEN), np.float32), []
         driven = x @ self.weights[f"{way}_in"]
@@ -152,17 +189,18 @@ class Labeller:
             c = (f * before_c + i * g) * mask
             h = o * np.tanh(c) * mask
             states[t] = h
-            steps.append((t, i, f, o, g, before_h, before_c, c, mask))
+            if learning:
+                steps.append((t, i, f, o, g, before_h, before_c, c, mask))
         return states, steps
 
-    def scores(self, x: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict]:
+    def scores(self, x: np.ndarray, there: np.ndarray, learning: bool = False) -> tuple[np.ndarray, np.ndarray, dict]:
         """Log odds that blocks are main text; ``x`` is (block, page, input), ``there`` marks real blocks."""
-        runs = {way: self._run(way, x, there) for way in ("forth", "back")}
+        runs = {way: self._run(way, x, there, learning) for way in ("forth", "back")}
         both = np.concatenate([runs["forth"][0], runs["back"][0]], axis=2)
         return (both @ self.weights["out"] + x @ self.weights["direct"])[:, :, 0], both, runs
 
     def gradients(self, x: np.ndarray, there: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
-        odds, both, runs = self.scores(x, there)
+        odds, both, runs = self.scores(x, there, learning=True)
         error = ((_sigmoid(odds) - wanted) * there / there.sum())[:, :, None].astype(np.float32)
         found = {"out": np.einsum("tbh,tbo->ho", both, error), "direct": np.einsum("tbi,tbo->io", x, error)}
         for way, part in (("forth", slice(0, HIDDEN)), ("back", slice(HIDDEN, None))):
@@ -179,11 +217,12 @@ class Labeller:
             found |= {f"{way}_own": d_own, f"{way}_in": np.einsum("tbi,tbz->iz", x, d_z)}
         return found
 
-    def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], rounds: int = 12, batch: int = 32, rate: float = 0.01) -> None:
-        """Adam over batches of pages, in an order that is the same every time."""
+    def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], rounds: int = 12, batch: int = 32, rate: float = 0.03) -> None:
+        """Adam over batches of pages, with shrinking steps and in an order that is the same every time."""
         rng, step = random.Random(3), 0
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        for _ in range(rounds):
+        for done in range(rounds):
+            pace = rate * (1 - done / rounds)
             rng.shuffle(pages)
             for at in range(0, len(pages), batch):
                 part = pages[at : at + batch]
@@ -195,7 +234,7 @@ class Labeller:
                 for name, d in self.gradients(x, there, wanted).items():
                     mean[name] = 0.9 * mean[name] + 0.1 * d
                     square[name] = 0.99 * square[name] + 0.01 * d**2
-                    self.weights[name] -= rate * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
+                    self.weights[name] -= pace * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
 
     def main_text(self, pages: list[str]) -> list[str]:
         split = [blocks_of(p) for p in pages]
@@ -223,40 +262,58 @@ def _element(name: str, inner: str) -> str:
     return f'<{tag} class="{names}">{inner}</{tag}>' if names else f"<{tag}>{inner}</{tag}>"
 
 
-def composed_page(texts: list[str], rng: random.Random) -> tuple[str, list[bool]]:
-    """A page with the given texts in main and other containers, and which of its blocks are main text."""
+def _plain_name(rng: random.Random) -> str:
+    """A container whose name says nothing about its text."""
+    return rng.choice(["div", "div", "section", "div|" + "".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randint(3, 8)))])
+
+
+def composed_page(texts: list[str], rng: random.Random, plain: bool | None = None) -> tuple[str, list[bool]]:
+    """A page with the given texts in main and other containers, and which of its blocks are main text.
+
+    On a ``plain`` page (by default every third) the main container has no telling name, and most
+    others have none either: longer texts without links, and what stands between them, are main text.
+    """
     wanted: list[bool] = []
+    plain = rng.random() < 0.35 if plain is None else plain
+    table = plain and rng.random() < 0.4  # laid out as a table
 
-    def filled(name: str, main: bool, most: int) -> str:
+    def start_of(text: str) -> str:
+        return " ".join(text.split()[: rng.randint(1, 12)])
+
+    def filled(main: bool, most: int) -> str:
+        named = not plain or (not main and rng.random() < 0.4)
+        name = rng.choice(MAIN if main else OTHER) if named else "td" if table else _plain_name(rng)
         inner = []
-        for k in range(rng.randint(1, most)):
-            text = html.escape(rng.choice(texts) if main or rng.random() < 0.2 else " ".join(rng.choice(texts).split()[: rng.randint(1, 12)]))
+        if not main and rng.random() < 0.3:  # bare text, like a line of links or a copyright
+            wanted.append(False)
+            text = html.escape(start_of(rng.choice(texts)))
+            return _element(name, f'<a href="/">{text}</a>' if rng.random() < 0.5 else text)
+        for k in range(rng.randint(3 if main and plain else 1, most)):
             tag = ("h1" if k == 0 and rng.random() < 0.6 else rng.choice(["p", "p", "p", "h2", "blockquote", "li"])) if main else rng.choice(["p", "li", "div", "span", "h3"])
+            text = rng.choice(texts)
+            if main and plain:
+                text = start_of(text) if tag[0] == "h" else max(text, *rng.choices(texts, k=4), key=len)
+            elif not main and (not named or rng.random() < 0.8):
+                text = start_of(text)
+            text = html.escape(text)
             inner.append(f'<{tag}><a href="/">{text}</a></{tag}>' if not main and rng.random() < 0.5 else f"<{tag}>{text}</{tag}>\n")
             wanted.append(main)
             if tag == "span":
                 inner[-1] = f"<div>{inner[-1]}</div>"
         return _element(name, "".join(inner))
 
-    page = [filled(rng.choice(OTHER), False, 6) for _ in range(rng.randint(0, 4))]
-    name = rng.choice(MAIN)
-    body = filled(name, True, 12)
+    page = [filled(False, 6) for _ in range(rng.randint(0, 4))]
+    body = filled(True, 12)
     if rng.random() < 0.3:  # something else inside the main container
         end = body.rindex("</")
-        body = body[:end] + filled(rng.choice(OTHER), False, 3) + body[end:]
-    page += [body, *(filled(rng.choice(OTHER), False, 6) for _ in range(rng.randint(0, 4)))]
-    return "<html><body>" + "".join(page) + "</body></html>", wanted
-
+        body = body[:end] + filled(False, 3) + body[end:]
+    page += [body, *(filled(False, 6) for _ in range(rng.randint(0, 4)))]
+    inner = "".join(page)
+    return f"<html><body><table><tr>{inner}</tr></table></body></html>" if table else f"<html><body>{inner}</body></html>", wanted
 
-def train(pages: DataFrame, sample: int = TRAINING_PAGES, composed: int = 1200) -> Labeller:
-    """Fit the labeller on pages composed from the texts of ``sample`` pages.
 
-    The sample, chosen by a hash of ``page_id``, lends its words; what is main
-    text follows from the containers that the texts are put in, under the usual
-    names of articles, menus, notices, adverts, comments and the like.
-    """
-    rows = pages.where("html IS NOT NULL").orderBy(F.xxhash64("page_id"), "html").limit(sample).select("html").collect()
-    texts = [b.text for r in rows for b in blocks_of(r["html"])] or ["text"]
+def fitted(texts: list[str], composed: int = 1200) -> Labeller:
+    """A labeller fitted on pages composed from the given texts."""
     rng, known = random.Random(5), []
     for _ in range(composed):
         page, wanted = composed_page(texts, rng)
@@ -268,6 +325,20 @@ def train(pages: DataFrame, sample: int = TRAINING_PAGES, composed: int = 1200)
     return labeller
 
 
+def train(pages: DataFrame, sample: int = TRAINING_PAGES) -> Labeller:
+    """Fit the labeller on pages composed from the texts of ``sample`` pages.
+
+    The sample, chosen by a hash of ``page_id``, lends its words; what is main
+    text follows from the containers that the texts are put in, under the usual
+    names of articles, menus, notices, adverts, comments and the like, or under
+    none.  Ids are drawn first, so only the chosen pages travel.
+    """
+    ids = pages.where("page_id IS NOT NULL AND html IS NOT NULL").select("page_id").distinct()
+    chosen = [r.page_id for r in ids.orderBy(F.xxhash64("page_id"), "page_id").limit(sample).collect()]
+    rows = pages.where(F.col("page_id").isin(chosen)).groupBy("page_id").agg(F.min("html").alias("html")).orderBy("page_id").collect()
+    return fitted([b.text for r in rows for b in blocks_of(r["html"])] or ["text"])
+
+
 def main_text(spark: SparkSession, labeller: Labeller, page: Column | str) -> Column:
     """The main text of whole pages, one line per block; empty for null, empty and text-free pages.
 

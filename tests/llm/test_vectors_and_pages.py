@@ -1,8 +1,10 @@
 """Vector operators against brute force, and page extraction on composed pages."""
 
 import random
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tagwise.llm.page_text import blocks_of, composed_page, main_text, train
@@ -56,12 +58,36 @@ def test_text_after_icons_stays():
         assert [b.text for b in blocks_of(page)] == ["head", "first", "second", "last"], icon
 
 
+@pytest.mark.parametrize("part", ["<b ", "<svg ", "<script ", "<div>a", "<div></p>", "<!--", '<a href="', "<svg><foreignObject>", "<svg><!--", "<x ='"])
+def test_damaged_pages_take_no_longer(part):
+    began = time.process_time()
+    blocks = blocks_of("<p>first</p>" + part * (1_000_000 // len(part)))
+    assert blocks[0].text == "first" and time.process_time() - began < 20
+
+
+def test_articles_without_telling_names(spark):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choice(["river", "stone", "light", "walked", "under", "green"]) for _ in range(rng.randint(3, 60))) for _ in range(200)]
+    labeller = train(spark.createDataFrame([(k, composed_page(texts, rng)[0]) for k in range(40)] + [(None, "x"), (3, "again")], "page_id long, html string"))
+    body = [" ".join(["green", "river"] * 20) for _ in range(6)]
+    page = "<div><a href='/'>light</a></div><div><a href='/n'>stone</a></div><div>" + "".join(f"<p>{t}</p>" for t in body) + "</div><div>under stone</div>"
+    table = "<table><tr>" + page.replace("<div>", "<td>").replace("</div>", "</td>") + "</tr></table>"
+    assert labeller.main_text([page, table]) == ["\n".join(body)] * 2
+    right = total = 0
+    for _ in range(60):
+        page, wanted = composed_page(texts, rng, plain=True)
+        found = set(labeller.main_text([page])[0].split("\n"))
+        right += sum((b.text in found) == w for b, w in zip(blocks_of(page), wanted, strict=True))
+        total += len(wanted)
+    assert right / total >= 0.9
+
+
 def test_main_text_of_unseen_pages(spark):
     rng = random.Random(1)
     texts = [" ".join(rng.choice(["river", "stone", "light", "walked", "under", "green"]) for _ in range(rng.randint(3, 40))) for _ in range(200)]
-    pages = spark.createDataFrame([(k, composed_page(texts, rng)[0]) for k in range(40)], "page_id long, html string")
+    pages = spark.createDataFrame([(k, composed_page(texts, rng, plain=False)[0]) for k in range(40)], "page_id long, html string")
     labeller, right, total = train(pages), 0, 0
-    composed = [composed_page(texts, rng) for _ in range(60)]
+    composed = [composed_page(texts, rng, plain=False) for _ in range(60)]
     rows = spark.createDataFrame([(k, p) for k, (p, _) in enumerate(composed)] + [(60, None)], "k int, html string")
     for r in rows.select("k", main_text(spark, labeller, "html").alias("text")).collect():
         want = [b.text for b, w in zip(blocks_of(composed[r.k][0]), composed[r.k][1], strict=True) if w] if r.k < 60 else []
