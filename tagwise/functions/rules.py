@@ -27,6 +27,8 @@ ENGAGEMENT_DEFAULT_WEIGHT_HUNDREDTHS = 10
 # Age bands indexed by |java hash of user id| mod 6, and their fixed confidence.
 AGE_BANDS = ("18-24", "25-29", "30-34", "35-39", "40-49", "50以上")
 AGE_CONFIDENCE = 0.7
+# The youngest age of each band, for ages that are known.
+AGE_BAND_STARTS = (18, 25, 30, 35, 40, 50)
 
 # BMI classes by upper bound (exclusive) on the unrounded BMI; above the last
 # bound the class is obese.

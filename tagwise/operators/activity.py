@@ -62,3 +62,22 @@ def approx_top_search_keywords(behavior: DataFrame, k: int = 20) -> DataFrame:
     # at most k rows reach this ordering, so one partition is fine
     w = Window.orderBy(F.desc("approx_count"), F.asc("phrase"))
     return items.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def search_keyword_revenue(events: DataFrame, details: DataFrame) -> DataFrame:
+    """Per search keyword, its searches and shoppers, and the orders and revenue that followed.
+
+    ``details`` are enriched order lines.  A keyword counts once per search, and an order
+    once per keyword however many searches led to it.  An order reached through several
+    keywords counts in full for each, so revenue does not add up across keywords.
+    """
+    words = F.explode(F.array_distinct("keywords")).alias("keyword")
+    searches = events.filter(F.col("log_type") == "search").select(words, "user_id", "order_id").filter(F.col("keyword") != "")
+    reach = searches.groupBy("keyword").agg(F.count("*").alias("searches"), F.count_distinct("user_id").alias("users"))
+    totals = details.groupBy("order_id").agg(F.sum("total_amount").alias("total"))
+    led_to = searches.select("keyword", "order_id").distinct().join(totals, "order_id")
+    sales = led_to.groupBy("keyword").agg(F.count("*").alias("orders"), F.sum("total").alias("revenue"))
+    zero = F.lit(0)
+    return reach.join(sales, "keyword", "left").select(
+        "keyword", "searches", "users", F.coalesce("orders", zero).alias("orders"), F.coalesce("revenue", zero).cast("decimal(28,2)").alias("revenue")
+    )

@@ -21,8 +21,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagwise.functions import rules
 from tagwise.functions.columns import utc_datetime_text
-from tagwise.operators.orders import comment_text, uncommented_orders
+from tagwise.operators.orders import comment_text, latest_product, uncommented_orders
 from tagwise.operators.sampling import random_limit_sample
 from tagwise.session import write_shared
 from tagwise.sinks.tables import checked_append, read_target
@@ -32,6 +33,11 @@ DEFAULT_PROMPT = (
     'Answer with a JSON object of the form {"user_comment": "<review>"} and nothing else.'
 )
 
+REQUEST_PROMPT = (
+    "Write a short, natural customer review with a %s opinion of this product: %s\n"
+    'Answer with a JSON object of the form {"user_comment": "<review>"} and nothing else.'
+)
+
 COMMENT_COLUMNS = ["id", "order_id", "user_id", "user_comment", "ds", "ts"]
 
 
@@ -40,6 +46,23 @@ def comment_prompts(candidates: DataFrame, template: str = DEFAULT_PROMPT) -> Da
     return candidates.select("order_id", "user_id", F.format_string(template, F.col("order_id")).alias("prompt"))
 
 
+def comment_requests(lines: DataFrame, comments: DataFrame, products: DataFrame, seed: int = 42, bad_share: float = 0.4) -> DataFrame:
+    """One review request per order line nobody commented on, with the product's name in the prompt.
+
+    Lines of products that the catalog lacks are left out; a product without a name is
+    called by its id.  ``tone`` is 'bad' for about ``bad_share`` of the lines, drawn by a
+    hash of the line and ``seed``, so that a rerun asks for the same reviews.
+    """
+    open_orders = uncommented_orders(lines, comments).select("order_id", F.col("user_id").alias("_buyer"))
+    distinct = lines.dropDuplicates(["order_id", "line_no"]).select("order_id", "line_no", "user_id", "product_id")
+    asked = distinct.join(open_orders, (distinct["order_id"] == open_orders["order_id"]) & F.col("user_id").eqNullSafe(F.col("_buyer")), "left_semi")
+    names = latest_product(products, ["product_desc"]).select("product_id", F.substring("product_desc", 1, rules.EXPORT_TEXT_LIMIT).alias("product_name"))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "order_id", "line_no"), F.lit(1_000_000))
+    toned = asked.join(names, "product_id").withColumn("tone", F.when(drawn < int(bad_share * 1_000_000), "bad").otherwise("good"))
+    prompt = F.format_string(REQUEST_PROMPT, "tone", F.coalesce("product_name", "product_id")).alias("prompt")
+    return toned.select("order_id", "line_no", "user_id", "product_id", "product_name", "tone", prompt)
+
+
 def ask_model(requests: DataFrame, reply_batch: Callable[[pd.Series], pd.Series], batch_rows: int = 32) -> DataFrame:
     """order_id, user_id, reply: ``reply_batch`` applied to the prompts in chunks."""
     size = max(1, int(batch_rows))
