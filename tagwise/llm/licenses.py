@@ -107,20 +107,20 @@ def license_places(documents: DataFrame, phrases: dict[str, str] | None = None)
     phrases = PHRASES if phrases is None else phrases
     idf = rarity(documents.select(words_of("text").alias("words")), phrases)
     index = postings(idf, phrases)
-    others = [c for c in documents.columns if c not in ("n_words", "places", "words", "rare", "lead")]
-    split = documents.select(*others, words_of("text").alias("words"))
+    others = [c for c in documents.columns if c not in ("n_words", "places")]
+    split = documents.select(F.struct(*others).alias("row"), words_of("text").alias("words"))
     rare_words = sorted({p.word for p in index})
     marked = F.transform("words", lambda w, i: F.when(w.isin(rare_words), F.struct(i.alias("at"), w.alias("word"))))
     lead = (F.element_at("words", 1) == "").cast("int")
     tail = ((F.size("words") > 1) & (F.element_at("words", -1) == "")).cast("int")
     rare = split.select("*", F.filter(marked, lambda m: m.isNotNull()).alias("rare"), lead.alias("lead"), (F.size("words") - lead - tail).alias("n_words"))
     found = F.when(F.size("rare") > 0, F.flatten(F.array(*(_places(p, idf) for p in index))))
-    placed = rare.select(*others, F.col("n_words").cast("long"), "lead", found.alias("found"))
+    placed = rare.select("row", F.col("n_words").cast("long"), "lead", found.alias("found"))
     moved = F.transform(
         F.coalesce("found", F.array().cast("array<struct<label:string,start:int,support:double,base:boolean>>")),
         lambda p: F.struct(p["label"].alias("label"), (p["start"] - F.col("lead")).cast("long").alias("start"), p["support"].alias("support"), p["base"].alias("base")),
     )
-    return placed.select(*others, "n_words", F.array_distinct(moved).alias("places"))
+    return placed.select("row", "n_words", F.array_distinct(moved).alias("places")).select("row.*", "n_words", "places")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
