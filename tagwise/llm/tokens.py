@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from tagwise.llm.words import Words, as_large_strings, split_words, spread
 
 TABLE_WORDS = 400_000
+TABLE_CHARACTERS = 1 << 24  # text without blanks is one long word
 _RUNS = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
 _PLAIN = re.compile(r"[!-&(-;=-~]+").fullmatch  # visible ASCII but for the apostrophe and "<"
 
@@ -63,12 +64,12 @@ class WordTable:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.drops_blanks, self.known, self.runs = drops_blanks, {}, {}
+        self.drops_blanks, self.known, self.runs, self.characters = drops_blanks, {}, {}, 0
         self.specials = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
 
     def forget(self) -> None:
         """Drop all words, so that an idle worker holds no memory for them."""
-        self.known, self.runs = {}, {}
+        self.known, self.runs, self.characters = {}, {}, 0
 
     def _through_library(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
@@ -82,9 +83,10 @@ class WordTable:
 
     def ids_of(self, words: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each word."""
-        if len(self.known) + len(self.runs) > TABLE_WORDS:
+        if len(self.known) + len(self.runs) > TABLE_WORDS or self.characters > TABLE_CHARACTERS:
             self.forget()
         new = [w for w in words if w not in self.known]
+        self.characters += sum(map(len, new))
         if self.drops_blanks:
             rest = []
             for w in new:

@@ -22,6 +22,10 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# A scan holds up to 4,096 rows of a row group at once.  Small groups, measured from the first row
+# on, bound that where single rows are large.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
+
 
 def build_session(app_name: str = "tagwise", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Get or create a session with the settings the library expects.
@@ -74,7 +78,7 @@ def write_shared(df: DataFrame, name: str) -> DataFrame:
     sources.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**SMALL_ROW_GROUPS).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -91,7 +95,7 @@ def scratch_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFra
     def keep(df: DataFrame) -> DataFrame:
         nonlocal count
         path, count = f"{folder}/{count}", count + 1
-        df.write.parquet(path)
+        df.write.options(**SMALL_ROW_GROUPS).parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
     try:
