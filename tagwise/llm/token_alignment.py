@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tagwise.llm.byte_pairs import TOKENIZER_FILE, pieces_of, tokenizer_definition
-from tagwise.llm.tokens import TABLE_WORDS
+from tagwise.llm.tokens import TABLE_CHARACTERS, TABLE_WORDS
 from tagwise.llm.words import Words, slices, spread, sums
 from tagwise.session import write_shared
 from tagwise.sources.tables import read_table
@@ -95,6 +95,7 @@ class Aligner:
         self.runs: dict[str, bytes] = {}
         self.words: dict[str, tuple[bytes, bytes, bool]] = {}
         self.windows: dict[bytes, tuple[bytes, bytes]] = {}
+        self.word_characters = self.window_bytes = 0
 
     def _first_ids(self, words: list[str]) -> list[bytes]:
         """Ids of each word under the byte-level tokenizer, which reads letters, digits and signs apart."""
@@ -130,9 +131,10 @@ class Aligner:
 
     def _encode(self, words: list[str]) -> list[tuple[bytes, bytes, bool]]:
         """Ids of each word under both tokenizers, and whether one of them spells it otherwise."""
-        if len(self.words) + len(self.runs) > TABLE_WORDS:
-            self.words, self.runs = {}, {}
+        if len(self.words) + len(self.runs) > TABLE_WORDS or self.word_characters > TABLE_CHARACTERS:
+            self.words, self.runs, self.word_characters = {}, {}, 0
         new = [w for w in words if w not in self.words]
+        self.word_characters += sum(map(len, new))
         if new:
             first = self._first_ids(new)
             second = [array("I", ids).tobytes() for ids in self.second.encode([w[1:] for w in new], num_threads=1)]
@@ -218,9 +220,10 @@ class Aligner:
         mixed[np.arange(len(ids[1])) + np.repeat(cuts[0][1:], n[1])] = ids[1] | _SECOND
         windows = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(n[0]), [None, pa.py_buffer((cuts[0] + cuts[1]) * 4), pa.py_buffer(mixed)]).dictionary_encode()
         distinct, codes = windows.dictionary.to_pylist(), windows.indices.to_numpy()
-        if len(self.windows) > TABLE_WORDS // 2:
-            self.windows = {}
+        if len(self.windows) > TABLE_WORDS // 2 or self.window_bytes > 4 * TABLE_CHARACTERS:
+            self.windows, self.window_bytes = {}, 0
         new = [w for w in distinct if w not in self.windows]
+        self.window_bytes += sum(map(len, new))
         if new:
             self._align(new)
         known = [self.windows[w] for w in distinct]

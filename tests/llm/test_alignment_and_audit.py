@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 
 from tagwise.llm.byte_pairs import pieces_of, tokenizer_definition
 from tagwise.llm.filter_audit import audit_filters
-from tagwise.llm.token_alignment import PIECE_FILE, align_tokens
+from tagwise.llm.token_alignment import PIECE_FILE, Aligner, align_tokens
+from tagwise.llm.tokens import WordTable
 
 TEXTS = [
     "the house, the garden", "the house  of   Ümläute\n\n\tand so on", "", None, " ", "  leading and trailing  ", "中文 text 中 文 \U0001f600 !",
@@ -133,3 +134,12 @@ def test_audit_of_nothing_and_of_unlabelled_documents(audited):
     _, _, frame, marks = audited
     assert audit_filters(frame.limit(0), marks).count() == 0
     assert {(r.good_lost, r.toxic_lost) for r in audit_filters(frame, marks.limit(0)).collect()} == {(0, 0)}
+
+
+def test_known_words_are_bounded_by_their_text():
+    aligner, table = Aligner(tokenizer_definition(), model()), WordTable(tokenizer_definition(), drops_blanks=False)
+    for k in range(40):
+        text = f" {k}" + "z" * 500_000  # made up: without blanks a text is one word
+        aligner._encode([text])
+        table.ids_of([text])
+    assert len(aligner.words) < 40 and len(table.known) < 40
