@@ -125,23 +125,28 @@ def whole_json_object(text: Column | str) -> Column:
 _BARE_NUMBER = r'(?s)\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
-def json_number_texts(text: Column | str, names: list[str]) -> dict[str, Column]:
-    """For the named values of a valid JSON object: a number as it is written, null for anything else.
+def json_with_wrapped_numbers(text: Column | str, names: list[str]) -> Column:
+    """The named values of a valid JSON object, each number in an array of one string.
 
     The JSON reader rewrites numbers with a point or an exponent (``1.10`` to
-    ``1.1``), so each number is first put in an array of one string.
+    ``1.1``), but not strings.  Null if no number can be one of these.
     """
     t = col_of(text)
-    schema = ", ".join(f"`{n}` string" for n in names)
-    wrapped = F.from_json(F.regexp_replace(t, _BARE_NUMBER, r'$1["$2"]'), schema)
-    plain = F.from_json(t, schema)
+    wrapped = F.from_json(F.regexp_replace(t, _BARE_NUMBER, r'$1["$2"]'), ", ".join(f"`{n}` string" for n in names))
+    return F.when(t.rlike("[0-9][.eE]"), wrapped)
+
 
-    def number(name: str) -> Column:
-        found = F.regexp_extract(wrapped.getField(name), r'^\["(-?[0-9][0-9.eE+-]*)"\]\z', 1)
-        return F.when(~plain.getField(name).startswith("["), F.nullif(found, F.lit("")))
+def wrapped_number_text(wrapped: Column, plain: Column) -> Column:
+    """A number as it is written, null for anything else, from a value read with and without wrapped numbers."""
+    found = F.regexp_extract(wrapped, r'^\["(-?[0-9][0-9.eE+-]*)"\]\z', 1)
+    return F.when(~plain.startswith("["), F.nullif(found, F.lit("")))
 
-    # whole numbers are never rewritten
-    return {n: F.when(t.rlike("[0-9][.eE]"), number(n)) for n in names}
+
+def json_number_texts(text: Column | str, names: list[str]) -> dict[str, Column]:
+    """For the named values of a valid JSON object: a number as it is written, null for anything else."""
+    wrapped = json_with_wrapped_numbers(text, names)
+    plain = F.from_json(col_of(text), ", ".join(f"`{n}` string" for n in names))
+    return {n: wrapped_number_text(wrapped.getField(n), plain.getField(n)) for n in names}
 
 
 def utc_datetime_text(ts: Column) -> Column:

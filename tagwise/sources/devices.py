@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagwise.functions import rules
-from tagwise.functions.columns import json_number_texts, whole_json_object
+from tagwise.functions.columns import json_with_wrapped_numbers, whole_json_object, wrapped_number_text
 
 DEVICE_SCHEMA = ", ".join(f"{k} string" for k in rules.DEVICE_KEYS)
 
@@ -23,18 +23,24 @@ def parse_device_lines(lines: DataFrame, keys=rules.DEVICE_KEYS) -> DataFrame:
     ``lines`` has object_path, line_no and line.  Reasons: ``blank``,
     ``not_a_json_object`` or ``missing_keys:<names>``.
     """
-    found = F.json_object_keys(whole_json_object("line"))
+    # columns of their own, so that a line is not parsed again for each of its values
+    read = lines.select(
+        "object_path", "line_no", "line",
+        F.json_object_keys(whole_json_object("line")).alias("_found"),
+        F.from_json("line", ", ".join(f"{k} string" for k in keys)).alias("_plain"),
+        json_with_wrapped_numbers("line", list(keys)).alias("_wrapped"),
+    )
+    found = F.col("_found")
     missing = F.array_except(F.array(*[F.lit(k) for k in keys]), F.coalesce(found, F.array().cast("array<string>")))
     reason = (
         F.when(F.col("line").isNull() | (F.trim(F.col("line")) == ""), F.lit("blank"))
         .when(found.isNull(), F.lit("not_a_json_object"))
         .when(F.size(missing) > 0, F.concat(F.lit("missing_keys:"), F.array_join(missing, ",")))
     )
-    values = F.from_json(F.col("line"), ", ".join(f"{k} string" for k in keys))
-    numbers = json_number_texts("line", list(keys))
-    return lines.select(
+    plain, wrapped = F.col("_plain"), F.col("_wrapped")
+    return read.select(
         "object_path", "line_no", "line",
-        *[F.coalesce(numbers[k], values.getField(k)).alias(k) for k in keys],
+        *[F.coalesce(wrapped_number_text(wrapped[k], plain[k]), plain[k]).alias(k) for k in keys],
         reason.alias("reject_reason"),
     )
 
