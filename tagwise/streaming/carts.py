@@ -63,7 +63,8 @@ def cart_changes(moments: DataFrame, batch_id: int, clock_before: int | None, cl
 def _settle(events: DataFrame, batch_id: int, out_root: str, state_root: str) -> None:
     spark = events.sparkSession
     timed = events.select("user_id", "category", "event_type", epoch_millis_text_to_timestamp("event_ts").alias("event_time"))
-    cart_moments(timed).write.mode("overwrite").partitionBy("day").parquet(f"{state_root}/moments/batch_id={batch_id}")
+    # a day stands in few files, however many tasks the batch has
+    cart_moments(timed).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{state_root}/moments/batch_id={batch_id}")
 
     # a batch has few distinct days, and one clock
     clock_before = spark.read.schema("clock bigint").parquet(f"{state_root}/clock/batch_id={batch_id - 1}").first()["clock"] if batch_id else None
