@@ -30,6 +30,7 @@ from tagwise.streaming.totals import BatchTotals
 
 WATERMARK_DELAY = "5 seconds"
 STATE_COLUMNS = ["f10", "m10", "y10", "n_female", "n_male", "n_family", "n_other", "n_total"]
+LABEL_SUMS = ["f10", "m10", "y10", "n_total"]
 
 
 # --- event time ---------------------------------------------------------------
@@ -105,12 +106,9 @@ def running_gender(batch: DataFrame, batch_id: int, totals: BatchTotals, order:
     events = batch.filter(F.col("user_id").isNotNull())
     parts = events.select("*", *g.score_parts())
     totals.add(parts, batch_id)
-    after = [f"run_{c}" for c in STATE_COLUMNS]
-    run = running_totals(parts, "user_id", order, STATE_COLUMNS, after, ties=ties).drop(*STATE_COLUMNS)
-    earlier = totals.before(batch.sparkSession, batch_id)
-    sums = [(F.col(a) + F.coalesce(F.col(c), F.lit(0))).alias(a) for a, c in zip(after, STATE_COLUMNS, strict=True)]
-    summed = run.join(earlier, "user_id", "left").select(*events.columns, *sums)
-    return summed.select(*events.columns, *g.label_columns("run_f10", "run_m10", "run_y10", "run_n_total"))
+    earlier = totals.parts_before(batch.sparkSession, batch_id)
+    run = running_totals(parts.select(*events.columns, *LABEL_SUMS), "user_id", order, LABEL_SUMS, ties=ties, earlier=earlier)
+    return run.select(*events.columns, *g.label_columns(*[f"run_{c}" for c in LABEL_SUMS]))
 
 
 def start_gender_tag_job(behavior: DataFrame, out_root: str, totals_root: str, checkpoint: str, trigger: dict | None = None):

@@ -38,10 +38,14 @@ class BatchTotals:
         paths += [f"{self.root}/added/{b}" for b in range(merged * self.merge_every, batch_id)]
         return spark.read.schema(f"{self.keys}, {self.values}").parquet(*paths) if paths else None
 
+    def parts_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Sums of all batches before this one that are still to be added up, up to ``merge_every`` rows per key."""
+        parts = self._parts(spark, batch_id)
+        return spark.createDataFrame([], f"{self.keys}, {self.values}") if parts is None else parts
+
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Totals of all batches before this one, a row per key."""
-        parts = self._parts(spark, batch_id)
-        return spark.createDataFrame([], f"{self.keys}, {self.values}") if parts is None else self._summed(parts)
+        return self._summed(self.parts_before(spark, batch_id))
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Record the sums of a batch."""

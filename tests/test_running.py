@@ -33,3 +33,20 @@ def test_chunk_width_is_the_square_root_of_the_range(spark):
     assert chunk_width_for(df, "o", minimum=1) == math.isqrt(10**12) + 1
     assert chunk_width_for(df.limit(0), "o") == 1 << 16
     assert chunk_width_for(spark.createDataFrame([(5,), (9,)], "o bigint"), "o") == 1 << 16
+
+
+@pytest.mark.parametrize("width", [5, 1000])
+def test_running_totals_begin_with_earlier_sums(spark, width):
+    rows = [("hot", n, 1) for n in range(40)] + [("calm", 7, 2), ("new", 3, 4), (None, 1, 1), ("calm", None, 9)]
+    earlier = spark.createDataFrame([("hot", 100), ("hot", 20), ("calm", 5), ("gone", 1)], "k string, v bigint")
+    df = spark.createDataFrame(rows, "k string, o bigint, v int")
+    got = running_totals(df, "k", "o", ["v"], chunk_width=width, earlier=earlier)
+    assert dict(got.dtypes)["v"] == "int"
+    want = {("hot", n, 1, 121 + n) for n in range(40)} | {("calm", 7, 2, 7), ("new", 3, 4, 4)}
+    assert got.count() == len(want) and {tuple(r) for r in got.collect()} == want
+
+
+def test_rows_of_calm_keys_are_shuffled_once(spark):
+    df = spark.range(1000).selectExpr("id % 100 AS k", "id AS o", "1L AS v")
+    plan = running_totals(df, "k", "o", ["v"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
