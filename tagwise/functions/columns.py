@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tagwise.functions import rules
 
-_TWO_32 = 4294967296
-_TWO_31 = 2147483648
+_LOW_32_BITS = (1 << 32) - 1
 
 
 def col_of(c: Column | str) -> Column:
@@ -22,18 +21,18 @@ def col_of(c: Column | str) -> Column:
 def java_string_hash(text: Column | str) -> Column:
     """Signed 32-bit Java ``String.hashCode`` of a string column, as BIGINT.
 
-    The hash folds ``h = 31*h + u`` over UTF-16 code units, so the text is
-    encoded as UTF-16BE (supplementary characters become surrogate pairs)
-    and folded four hex digits at a time.  The fold stays in BIGINT modulo
-    2^32 and is mapped to the signed range at the end.
+    The hash folds ``h = 31*h + u`` over UTF-16 code units; a character beyond
+    U+FFFF is a surrogate pair, so two of them.  The fold stays in BIGINT modulo
+    2^32, and shifting its sign bit up and down again gives the signed value.
     """
-    units = F.regexp_extract_all(F.hex(F.encode(col_of(text), "UTF-16BE")), F.lit("([0-9A-F]{4})"), 1)
-    folded = F.aggregate(
-        units,
-        F.lit(0).cast("bigint"),
-        lambda acc, u: F.pmod(acc * 31 + F.conv(u, 16, 10).cast("bigint"), F.lit(_TWO_32)),
-    )
-    return F.when(folded >= _TWO_31, folded - _TWO_32).otherwise(folded)
+
+    def add(h: Column, character: Column) -> Column:
+        u = F.ascii(character).cast("bigint")  # the code point
+        high, low = F.shiftright(u, 10) + 0xD7C0, u.bitwiseAND(0x3FF) + 0xDC00
+        return F.when(u > 0xFFFF, h * 961 + high * 31 + low).otherwise(h * 31 + u).bitwiseAND(F.lit(_LOW_32_BITS))
+
+    folded = F.aggregate(F.split(col_of(text), ""), F.lit(0).cast("bigint"), add)
+    return F.shiftright(F.shiftleft(folded, 32), 32)
 
 
 def age_band(user_id: Column | str, bands=rules.AGE_BANDS) -> Column:
@@ -62,7 +61,7 @@ def bmi_class(raw: Column, classes=rules.BMI_CLASSES, top=rules.BMI_TOP_CLASS) -
     return F.when(raw.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(top))
 
 
-_BIRTHDAY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+_BIRTHDAY = r"^(?!0000)[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])\z"
 
 
 def zodiac_sign(birthday: Column | str, signs=rules.ZODIAC_SIGNS, unknown=rules.UNKNOWN_SIGN) -> Column:
@@ -74,17 +73,17 @@ def zodiac_sign(birthday: Column | str, signs=rules.ZODIAC_SIGNS, unknown=rules.
     month's last day never crosses a sign boundary.
     """
     b = col_of(birthday)
-    ok = b.rlike(_BIRTHDAY)
-    year = F.regexp_extract(b, _BIRTHDAY, 1).try_cast("int")
-    month = F.regexp_extract(b, _BIRTHDAY, 2).try_cast("int")
-    day = F.regexp_extract(b, _BIRTHDAY, 3).try_cast("int")
-    valid = ok & (year >= 1) & month.between(1, 12) & day.between(1, 31)
-    md = month * 100 + day
-    expr = None
-    for sign, start, end in signs:
-        cond = ((md >= start) | (md <= end)) if start > end else md.between(start, end)
-        expr = F.when(cond, sign) if expr is None else expr.when(cond, sign)
-    return F.when(b.isNotNull() & valid, expr.otherwise(unknown)).otherwise(unknown)
+
+    def sign_of(day: Column) -> Column:
+        expr = None
+        for sign, start, end in signs:
+            first, last = (f"{d // 100:02d}-{d % 100:02d}" for d in (start, end))
+            cond = ((day >= first) | (day <= last)) if start > end else day.between(first, last)
+            expr = F.when(cond, sign) if expr is None else expr.when(cond, sign)
+        return expr.otherwise(unknown)
+
+    # as an element, the day is taken out of the text once and not for every sign
+    return F.transform(F.array(F.when(b.rlike(_BIRTHDAY), F.substring(b, 6, 5))), sign_of)[0]
 
 
 def double_text(x: Column) -> Column:
