@@ -50,12 +50,14 @@ class Grammar:
         """
         if len(symbols) < 2:
             return symbols, closed, np.arange(len(symbols))
-        pair = symbols[:-1].astype(np.uint32) << np.uint32(16) | symbols[1:]
-        slot = (pair * np.uint32(2654435761)) >> np.uint32(12)
+        first = np.flatnonzero(~closed[:-1])
+        pair = (symbols[:-1].astype(np.uint32) << np.uint32(16) | symbols[1:])[first]
+        slot = ((pair * np.uint32(2654435761)) >> np.uint32(12)).astype(np.int64)  # what numpy indexes by
         owner = np.zeros(1 << 20, np.uint32)
-        owner[slot[~closed[:-1]]] = pair[~closed[:-1]]
-        fits = (owner[slot] == pair) & ~closed[:-1]
-        count = np.bincount(slot[fits], None if uses is None else uses[:-1][fits], len(owner))
+        owner[slot] = pair
+        fits = np.flatnonzero(owner[slot] == pair)
+        first, slot = first[fits], slot[fits]
+        count = np.bincount(slot, None if uses is None else uses[first], len(owner))
         best = np.flatnonzero(count >= LEAST_USES)
         best = best[np.argsort(-count[best], kind="stable")][: SYMBOLS - self.size]
         if not len(best):
@@ -63,14 +65,15 @@ class Grammar:
         name = np.zeros(len(owner), np.uint16)
         name[best] = self.size + np.arange(len(best))
         self.rules.append(np.stack([owner[best] >> np.uint32(16), owner[best] & np.uint32(0xFFFF)], 1).astype(np.uint16))
-        taken = fits & (name[slot] > 0)
+        names = name[slot]
+        named = np.flatnonzero(names)
+        first, names = first[named], names[named]
         # of overlapping pairs, every second one is replaced
-        at = np.arange(len(taken))
-        begins = taken & ~np.concatenate([[False], taken[:-1]])
-        taken &= (at - np.maximum.accumulate(np.where(begins, at, 0))) % 2 == 0
-        first = np.flatnonzero(taken)
+        begins = np.diff(first, prepend=-2) > 1
+        even = (first - np.maximum.accumulate(np.where(begins, first, 0))) % 2 == 0
+        first, names = first[even], names[even]
         symbols, closed = symbols.copy(), closed.copy()
-        symbols[first], closed[first] = name[slot[first]], closed[first + 1]
+        symbols[first], closed[first] = names, closed[first + 1]
         stay = np.ones(len(symbols), bool)
         stay[first + 1] = False
         return symbols[stay], closed[stay], np.flatnonzero(stay)
@@ -88,8 +91,8 @@ def compress(definition: str, end: int, doc_ids: np.ndarray, texts: pa.Array) ->
 
     # pairs inside words are found among distinct words, weighted by their use
     grammar = Grammar(table.tokenizer.get_vocab_size())
-    word = np.repeat(np.arange(len(sizes)), sizes)
-    uses = np.bincount(codes, minlength=len(sizes))[word]
+    word = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    uses = np.bincount(codes, minlength=len(sizes)).astype(np.float64)[word]
     for _ in range(WORD_PASSES):
         closed = np.append(word[1:] != word[:-1], True)
         symbols, _, stay = grammar.shorten(symbols, closed, uses)

@@ -16,7 +16,8 @@ from tagwise.llm.words import Words, as_large_strings, split_words, spread
 
 TABLE_WORDS = 400_000
 TABLE_CHARACTERS = 1 << 24  # text without blanks is one long word
-_RUNS = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
+_RUNS = re.compile(r"[a-z]+|[0-9]|\n|[^a-z0-9\n]+")
+_WORD_END = b"\xff" * 4  # no id is that large
 _PLAIN = re.compile(r"[!-&(-;=-~]+").fullmatch  # visible ASCII but for the apostrophe and "<"
 
 # bytes after a blank that surely begin something other than white space
@@ -75,11 +76,13 @@ class WordTable:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
-    def _run(self, run: str) -> bytes:
-        ids = self.runs.get(run)
-        if ids is None:
-            ids = self.runs[run] = array("I", [t.id for t in self.tokenizer.model.tokenize(run)]).tobytes()
-        return ids
+    def _through_runs(self, words: list[str]) -> list[bytes]:
+        """Ids of words of plain characters, all cut into runs at once."""
+        self.runs["\n"] = _WORD_END
+        found = _RUNS.findall("\n".join(words).lower())
+        for run in set(found).difference(self.runs):
+            self.runs[run] = array("I", [t.id for t in self.tokenizer.model.tokenize(run)]).tobytes()
+        return b"".join(map(self.runs.__getitem__, found)).split(_WORD_END)
 
     def ids_of(self, words: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each word."""
@@ -88,16 +91,12 @@ class WordTable:
         new = [w for w in words if w not in self.known]
         self.characters += sum(map(len, new))
         if self.drops_blanks:
-            rest = []
-            for w in new:
-                if _PLAIN(w):
-                    self.known[w] = b"".join(map(self._run, _RUNS.findall(w.lower())))
-                else:
-                    rest.append(w)
-            new = rest
+            plain = list(filter(_PLAIN, new))
+            self.known.update(zip(plain, self._through_runs(plain), strict=True) if plain else ())
+            new = [w for w in new if w not in self.known]
         for at in range(0, len(new), 20_000):
             self.known.update(zip(new[at : at + 20_000], self._through_library(new[at : at + 20_000]), strict=True))
-        return [self.known[w] for w in words]
+        return list(map(self.known.__getitem__, words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and where each text's begin (and the last end)."""

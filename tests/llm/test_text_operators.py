@@ -15,6 +15,7 @@ from tagwise.llm.mixing import flight, mix, mixed_documents, share_out
 from tagwise.llm.near_duplicates import near_duplicates, one_of_each_group
 from tagwise.llm.repeats import cut_repeats, without_repeats
 from tagwise.llm.token_shards import END_OF_DOCUMENT, TOKENIZER_FILE, Shard, compress, read_token_shards, write_token_shards
+from tagwise.llm.tokens import WordTable
 from tagwise.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, unit int"
@@ -165,3 +166,11 @@ def test_license_scores_end_at_one(spark, tmp_path):
     found = {r.doc_id: r for r in document_licenses(spark, str(tmp_path)).collect()}
     assert all(0 <= r.score <= 1 for r in found.values())
     assert found[1].base_labels == "mit" and (found[1].first_word, found[1].last_word, found[2].n_words) == (0, 0, 0)
+
+
+def test_plain_words_are_cut_into_runs_together():
+    words = ["Word7", "a-b", "x", "42", "(end)", "WORD7", "don't", "é"]
+    table = WordTable(tokenizer_definition(file=TOKENIZER_FILE), drops_blanks=True)
+    want = [np.array(table.tokenizer.encode(w, add_special_tokens=False).ids, np.uint32).tobytes() for w in words]
+    assert table._through_runs(words[:6]) == want[:6]
+    assert table.ids_of(words) == table.ids_of(words) == want
