Shuffle tag writes once for their validity periods (tag_validity_periods)

Symptom: tag_validity_periods wrote 838 MB of shuffle data for 0.02 GB of input, and its CPU time went mostly to sorting and joining the same tag writes again.
Evidence: Looking up the neighbouring value joined all rows with a table of chunk ends, for every user and not only for busy ones, and each of the three steps dealt the rows out anew by its own chunks; stage counters showed 4.6 million writes passing through six large exchanges.
Fix: Busy keys are looked for once and their chunks kept as a column that all steps share; all steps read in the same direction, so rows are dealt out and sorted once. Only busy keys hand values on between chunks, through a table with one row per chunk.
Effect: at 1 GB of input CPU 1360 -> 788 s, shuffle 6.18 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.29 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 956 -> 604 MB; at 6 GB of input CPU 5472 -> 2479 s, shuffle 33.13 -> 7.47 GB, spill 3.94 -> 0.00 GB, read 7.11 -> 7.57 GB, longest task 48 -> 50 s, peak JVM execution memory of a task 1007 -> 638 MB; with hot keys, at 1 GB of input CPU 1336 -> 702 s, shuffle 5.85 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.22 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 956 -> 604 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagwise.operators.running import chunk_width_for, running_totals, value_before
+from tagwise.operators.running import chunk_width_for, running_totals, value_after, value_before, with_chunks
 
 
 def tag_writes(envelopes: DataFrame) -> DataFrame:
@@ -13,7 +13,7 @@ def tag_writes(envelopes: DataFrame) -> DataFrame:
     return envelopes.select("user_id", "seq", F.explode("tags").alias("tag", "value"))
 
 
-def validity_periods(writes: DataFrame) -> DataFrame:
+def validity_periods(writes: DataFrame, chunk_width: int | None = None) -> DataFrame:
     """Runs of equal values per user and tag, from :func:`tag_writes`.
 
     ``from_seq`` is the first write of the run, ``to_seq`` that of the next run (null
@@ -21,21 +21,19 @@ def validity_periods(writes: DataFrame) -> DataFrame:
     read several times, so pass a stored table.  Every step cuts busy users into
     chunks of ``seq``.
     """
-    width = chunk_width_for(writes, "seq")
-    keyed = writes.select(F.struct("user_id", "tag").alias("key"), "seq", "value", F.lit(1).alias("one"))
-    counted = running_totals(keyed, "key", "seq", ["one"], ["nth"], width)
-    changed = value_before(counted, ["key"], "seq", "value", "was", width)
-    starts = changed.filter(F.col("was").isNull() | (F.col("was") != F.col("value"))).select("key", "seq", "value", "nth")
-    # an end behind the last write closes the count of the current period
-    ends = keyed.groupBy("key").agg((F.max("seq") + 1).alias("seq"), (F.count("*") + 1).alias("nth")).withColumn("value", F.lit(None).cast("string"))
-    # read backwards, the row before a start is the start of the next period
-    bounds = starts.unionByName(ends).withColumn("back", -F.col("seq")).withColumn("bound", F.struct("seq", "nth", F.col("value").isNull().alias("open")))
-    followed = value_before(bounds, ["key"], "back", "bound", "next", width).filter(F.col("value").isNotNull())
+    width = chunk_width or chunk_width_for(writes, "seq")
+    keyed = writes.select(F.struct("user_id", "tag").alias("key"), "seq", "value", F.lit(1).alias("one"), (-F.col("seq")).alias("back"))
+    # all steps read backwards, so that rows are dealt out and sorted once
+    counted = running_totals(with_chunks(keyed, ["key"], "back", width), "key", "back", ["one"], ["left"])
+    changed = value_after(counted, ["key"], "back", "value", "was")
+    starts = changed.filter(F.col("was").isNull() | (F.col("was") != F.col("value")))
+    # the start before this one, read backwards, is that of the next period
+    followed = value_before(starts.withColumn("start", F.struct("seq", "left")), ["key"], "back", "start", "next")
     return followed.select(
         "key.user_id",
         "key.tag",
         "value",
         F.col("seq").alias("from_seq"),
-        F.when(~F.col("next.open"), F.col("next.seq")).alias("to_seq"),
-        (F.col("next.nth") - F.col("nth")).alias("writes"),
+        F.col("next.seq").alias("to_seq"),
+        (F.col("left") - F.coalesce("next.left", F.lit(0))).alias("writes"),
     )

@@ -50,6 +50,23 @@ def _busy_groups(df: DataFrame, group: Column, order: str, chunk_width: int | No
     return [g for g, n in found if n > width], width
 
 
+def _key_group(*keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS)).cast("int")
+
+
+def with_chunks(df: DataFrame, keys: list[str], order: str, chunk_width: int | None = None) -> DataFrame:
+    """Add ``_chunk``: the range of ``order`` that a row of a busy key lies in, null for all other keys.
+
+    Steps that follow each other over the same ``keys`` and ``order`` can share it.
+    Busy keys are then looked for once, and rows stay in the partition where the
+    first step put them.
+    """
+    group = _key_group(*keys)
+    groups, width = _busy_groups(df, group, order, chunk_width)
+    chunk = F.when(group.isin(groups), F.floor(F.col(order) / F.lit(width))) if groups else F.lit(None)
+    return df.withColumn("_chunk", chunk.cast("bigint"))
+
+
 def running_totals(
     df: DataFrame,
     key: str,
@@ -69,13 +86,17 @@ def running_totals(
     Output columns are named ``out_cols`` (default ``run_<col>``).  Without
     ``chunk_width`` it follows from the order range (``chunk_width_for``).
     ``earlier`` has sums to begin with: ``key`` and ``value_cols``, any number of rows per key.
+    A ``df`` from :func:`with_chunks` keeps its chunks, and takes no ``earlier``.
     """
     out_cols = out_cols or [f"run_{c}" for c in value_cols]
     rows = df.filter(F.col(key).isNotNull() & F.col(order).isNotNull())
-    group = F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS)).cast("int")
-    groups, width = _busy_groups(rows, group, order, chunk_width)
-    busy = group.isin(groups) if groups else F.lit(False)
-    staged = rows.withColumn("_chunk", F.when(busy, F.floor(F.col(order) / F.lit(width)).cast("bigint")).otherwise(0))
+    if "_chunk" in df.columns:
+        groups, busy, staged = True, F.col("_chunk").isNotNull(), rows
+    else:
+        group = _key_group(key)
+        groups, width = _busy_groups(rows, group, order, chunk_width)
+        busy = group.isin(groups) if groups else F.lit(False)
+        staged = rows.withColumn("_chunk", F.when(busy, F.floor(F.col(order) / F.lit(width)).cast("bigint")).otherwise(0))
 
     # sums that a chunk begins with are rows without an order, which sort first
     begins = []
@@ -105,10 +126,19 @@ def value_before(df: DataFrame, keys: list[str], order: str, value: str, out: st
     nulls.  A busy key is cut into chunks like in :func:`running_totals`: each chunk
     hands its last value on to the next one.
     """
-    width = chunk_width or chunk_width_for(df, order)
-    staged = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(width)).cast("bigint"))
-    last = staged.groupBy(*keys, "_chunk").agg(F.max_by(value, order).alias("_last"))
-    handed_on = last.select(*keys, "_chunk", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk")).alias("_handed_on"))
+    return _value_beside(df, keys, order, value, out, chunk_width, F.lag, F.max_by)
+
+
+def value_after(df: DataFrame, keys: list[str], order: str, value: str, out: str, chunk_width: int | None = None) -> DataFrame:
+    """Like :func:`value_before`, with the row after; null for the last."""
+    return _value_beside(df, keys, order, value, out, chunk_width, F.lead, F.min_by)
+
+
+def _value_beside(df, keys, order, value, out, chunk_width, beside, nearest) -> DataFrame:
+    rows = df.dropna(subset=[*keys, order])
+    staged = rows if "_chunk" in df.columns else with_chunks(rows, keys, order, chunk_width)
+    edges = staged.filter(F.col("_chunk").isNotNull()).groupBy(*keys, "_chunk").agg(nearest(value, order).alias("_edge"))
+    handed_on = edges.select(*keys, "_chunk", beside("_edge").over(Window.partitionBy(*keys).orderBy("_chunk")).alias("_handed_on"))
     within = Window.partitionBy(*keys, "_chunk").orderBy(order)
-    joined = staged.join(handed_on, [*keys, "_chunk"])
-    return joined.select(*df.columns, F.coalesce(F.lag(value).over(within), F.col("_handed_on")).alias(out))
+    found = staged.withColumn(out, beside(value).over(within)).join(handed_on, [*keys, "_chunk"], "left")
+    return found.select(*df.columns, F.coalesce(out, "_handed_on").alias(out))

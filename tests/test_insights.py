@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from comparing import ODD, SF, assert_same
 from tagwise.operators.periods import validity_periods
-from tagwise.operators.running import value_before
+from tagwise.operators.running import value_after, value_before
 from tagwise.operators.screening import clean_words, read_words, screen_text
 from tagwise.plans import insights as I
 from tagwise.plans.profiling import tag_kv_rows
@@ -24,17 +24,22 @@ def test_matches_sql(spark, tables_dir, name):
     assert_same(getattr(I, name)(spark, tables_dir), getattr(I, f"{name.upper()}_SQL"), tables_dir)
 
 
-def test_value_before_across_chunks(spark):
+@pytest.mark.parametrize("width", [5, 40])
+def test_value_before_across_chunks(spark, width):
     rows = [(k % 3, k * 7, f"v{k}") for k in range(60)]
-    found = value_before(spark.createDataFrame(rows, "k int, at long, v string"), ["k"], "at", "v", "was", chunk_width=40).collect()
+    df = spark.createDataFrame([*rows, (None, 1, "no key"), (1, None, "no place")], "k int, at long, v string")
+    found = value_before(df, ["k"], "at", "v", "was", chunk_width=width).collect()
     assert {r.v: r.was for r in found} == {f"v{k}": f"v{k - 3}" if k > 2 else None for k in range(60)}
+    found = value_after(df, ["k"], "at", "v", "next", chunk_width=width).collect()
+    assert {r.v: r.next for r in found} == {f"v{k}": f"v{k + 3}" if k < 57 else None for k in range(60)}
 
 
-def test_periods_equal_runs_of_values(spark):
+@pytest.mark.parametrize("width", [None, 5])
+def test_periods_equal_runs_of_values(spark, width):
     values = {("u", "a"): "xxyyyxzz", ("u", "b"): "x", ("hot", "a"): "xy" * 40 + "z" * 30}
     # wide gaps between writes put neighbours into different chunks
     rows = [(u, t, (k * 30_011 if u == "hot" else k), v) for (u, t), text in values.items() for k, v in enumerate(text)]
-    found = {(r.user_id, r.tag, r.from_seq): (r.value, r.to_seq, r.writes) for r in validity_periods(spark.createDataFrame(rows, "user_id string, tag string, seq long, value string")).collect()}
+    found = {(r.user_id, r.tag, r.from_seq): (r.value, r.to_seq, r.writes) for r in validity_periods(spark.createDataFrame(rows, "user_id string, tag string, seq long, value string"), width).collect()}
     want = {}
     for (u, t), _ in values.items():
         runs = [(v, list(run)) for v, run in groupby([r for r in rows if r[:2] == (u, t)], key=lambda r: r[3])]
@@ -43,6 +48,18 @@ def test_periods_equal_runs_of_values(spark):
     assert found == want
 
 
+def test_tag_writes_are_shuffled_once(spark):
+    writes = spark.range(1000).selectExpr("string(id % 100) AS user_id", "'a' AS tag", "id AS seq", "string(id % 7) AS value")
+    plan = validity_periods(writes)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan and "Aggregate" not in plan
+
+
+def test_repeated_writes_open_one_period(spark):
+    rows = [("u", "a", seq, value) for seq, value in [(1, "x"), (1, "x"), (2, "y"), (2, "y"), (3, "x")]]
+    found = validity_periods(spark.createDataFrame(rows, "user_id string, tag string, seq long, value string")).collect()
+    assert sorted((r.value, r.from_seq, r.to_seq, r.writes) for r in found) == [("x", 1, 2, 2), ("x", 3, None, 1), ("y", 2, 3, 2)]
+
+
 def test_open_periods_are_the_tags_in_the_store(spark):
     current = I.tag_validity_periods(spark, ODD).filter("to_seq IS NULL").collect()
     stored = {(r.key, r.field): r.value for r in tag_kv_rows(spark, ODD).filter("field <> 'version'").collect()}
